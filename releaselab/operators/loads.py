@@ -188,8 +188,10 @@ def resolve_first_kept(spark: SparkSession, candidates: DataFrame, spec: TableSp
     if stored is not None:
         touched = reduce(
             lambda a, b: a.unionByName(b),
-            [stored.join(contested.select(*k).distinct(), list(k), "left_semi") for k in keys])
-        pre = (touched.distinct()
+            [stored.select(*spec.columns).join(contested.select(*k).distinct(), list(k), "left_semi")
+             for k in keys])
+        pre = (touched.select(*spec.columns).distinct()
+               .withColumn("copies", F.lit(0).cast("bigint"))
                .withColumn("__ord", _order_struct(spec, F.lit(0)))
                .withColumn("kept", F.lit(True))
                .withColumn("conflict_key", F.lit(None).cast("string"))
@@ -333,3 +335,17 @@ def store_load(result: LoadResult, table_path: str, quarantine_path: str,
         return counts
     finally:
         report.unpersist()
+
+
+def merge_delivery(spark: SparkSession, stored: DataFrame, delivery: DataFrame,
+                   accepted_parents: DataFrame, spec: TableSpec = RELEASE_SPEC) -> DataFrame:
+    """Merge a later delivery into stored rows; stored rows win every key clash.
+
+    Delivery rows are validated as the load does and resolved with the stored
+    rows counted as earlier kept rows, so a row is appended only when no
+    stored or earlier appended row holds one of its keys and its parent is
+    accepted. Stored rows are returned unchanged; merging the same delivery
+    again appends nothing.
+    """
+    appended = load_table(spark, delivery, spec, accepted_parents, stored=stored).accepted
+    return stored.select(*spec.columns).unionByName(appended.select(*spec.columns))

@@ -87,39 +87,49 @@ _BUMP_SCHEMA = T.StructType([
 _UNITS = 10 ** 6  # exact decimal arithmetic in millionths
 
 
-def _bump_series(pdf: pd.DataFrame, bump_units: int, cap_units: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["time_point_hours", "measurement_id"], kind="stable")
-    vals = np.rint(pdf["cumulative_release_pct"].to_numpy() * _UNITS).astype(np.int64)
-    out = np.empty_like(vals)
-    prev = None
-    for i, x in enumerate(vals):
-        if prev is None or x >= prev:
-            y = x
-        else:
-            raised = prev + bump_units
-            # Round half away from zero to 2 dp (10,000 millionths), then cap.
-            y = min(cap_units, (raised + 5_000) // 10_000 * 10_000)
-        out[i] = y
-        prev = y
-    res = pdf[["measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct"]].copy()
-    res["repaired_pct"] = out / _UNITS
-    res["changed"] = out != vals
-    return res
+def _bump_partition(batches, bump_units: int, cap_units: int):
+    """Run the recurrence over a partition sorted by (batch, hours, reading id).
+
+    State (previous batch and repaired value) carries across Arrow batches, so
+    each partition is one ordered pass with no per-group overhead.
+    """
+    prev_batch, prev = None, None
+    for pdf in batches:
+        ids = pdf["batch_id"].to_numpy()
+        vals = np.rint(pdf["cumulative_release_pct"].to_numpy() * _UNITS).astype(np.int64)
+        out = np.empty_like(vals)
+        for i, (b, x) in enumerate(zip(ids.tolist(), vals.tolist())):
+            if b != prev_batch or x >= prev:
+                y = x
+            else:
+                # Previous repaired value plus the bump, rounded half away
+                # from zero to 2 dp (10,000 millionths), then capped.
+                y = min(cap_units, (prev + bump_units + 5_000) // 10_000 * 10_000)
+            out[i] = y
+            prev_batch, prev = b, y
+        res = pdf[["measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct"]].copy()
+        res["repaired_pct"] = out / _UNITS
+        res["changed"] = out != vals
+        yield res
 
 
 def repair_monotonic_bumped(readings: DataFrame, bump: float = 0.3, cap: float = 100.0) -> DataFrame:
     """Lift each dip to the previous repaired value plus ``bump`` (2 dp, half away from zero, capped).
 
-    A sequential recurrence per batch, run as an Arrow-batched grouped map.
+    A sequential recurrence per batch: readings are hash-partitioned by batch,
+    sorted within partitions, and each partition is scanned once in an
+    Arrow-batched ``mapInPandas`` pass.
     """
     bump_units = int(round(bump * _UNITS))
     cap_units = int(round(cap * _UNITS))
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _bump_series(pdf, bump_units, cap_units)
+    def fn(batches):
+        return _bump_partition(batches, bump_units, cap_units)
 
     return (readings.select("measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct")
-            .groupBy("batch_id").applyInPandas(fn, _BUMP_SCHEMA))
+            .repartition("batch_id")
+            .sortWithinPartitions("batch_id", "time_point_hours", "measurement_id")
+            .mapInPandas(fn, _BUMP_SCHEMA))
 
 
 def measurement_schedule(clean_batches: DataFrame, clean_readings: DataFrame, grid=TIME_GRID) -> DataFrame:

@@ -7,6 +7,7 @@ written intermediate tables go under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of this session.
 
     Uses the folder already registered with the SparkContext, else the
-    ``spark.checkpoint.dir`` setting. Raises when neither is set, because a
-    silent local fallback would lose data when executors are lost.
+    ``spark.checkpoint.dir`` setting. On a cluster it raises when neither is
+    set, because a machine-local folder would lose data when executors are
+    lost; only a single-machine ``local`` session gets a fresh folder of its
+    own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,8 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="releaselab-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
