@@ -59,7 +59,7 @@ def batch_quarter(date_col: Column | str) -> Column:
 
 def parse_iso_date(text: Column | str) -> Column:
     """A real calendar date written YYYY-MM-DD (outer white space ignored), else NULL."""
-    t = F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    t = F.regexp_replace(_c(text), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", "")
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                   F.try_to_date(t, "yyyy-MM-dd"))
 

@@ -147,10 +147,12 @@ def distinct_with_copies(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _order_struct(spec: TableSpec, tier: Column) -> Column:
-    """Total order of rows: stored rows first, then (created_at, id, whole row)."""
-    fingerprint = F.to_json(F.struct(*[F.col(c) for c in spec.columns]))
+    """Total order of rows: stored rows first, then (created_at, id), then the
+    remaining columns in table order with NULLs first, which breaks ties
+    between distinct rows deterministically."""
+    rest = [c for c in spec.columns if c not in ("created_at", spec.id_col)]
     return F.struct(tier.alias("tier"), F.col("created_at").alias("created_at"),
-                    F.col(spec.id_col).alias("id"), fingerprint.alias("fp"))
+                    F.col(spec.id_col).alias("id"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
 
 
 def resolve_first_kept(spark: SparkSession, candidates: DataFrame, spec: TableSpec,

@@ -10,10 +10,17 @@ from __future__ import annotations
 from importlib import resources
 
 
+#: Shared common table expressions: load reports and accepted rows.
+PREFIX_FILE = "accepted_tables.sql"
+
+
 def reference_sql() -> dict[str, str]:
-    """All reference queries by job name."""
+    """All reference queries by job name, each a complete statement."""
+    files = resources.files(__name__)
+    prefix = files.joinpath(PREFIX_FILE).read_text(encoding="utf-8")
     out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    for item in files.iterdir():
+        if item.name.endswith(".sql") and item.name != PREFIX_FILE:
+            body = item.read_text(encoding="utf-8")
+            out[item.name[:-4]] = "WITH RECURSIVE\n" + prefix + body
     return dict(sorted(out.items()))
