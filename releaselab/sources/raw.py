@@ -79,10 +79,26 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_parquet(spark: SparkSession, path: str, schema,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet at ``path`` read as a file stream with an explicit schema.
+
+    A file stream watches a folder, so a table stored as one file is read by
+    watching its folder for that file name only; a table stored as a folder
+    of part files is watched as it is.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+
+
 def read_raw_stream(spark: SparkSession, folder: str, name: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw table read as a file stream with its explicit schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return stream_parquet(spark, table_path(folder, name), RAW_SCHEMAS[name], max_files_per_trigger)
