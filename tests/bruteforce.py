@@ -77,7 +77,15 @@ def sequential_load(table: str, raw: pd.DataFrame, accepted_parent_ids: set | No
     raw = raw.astype(object).where(raw.notna(), None)
     grouped = raw.groupby(cols, dropna=False, sort=False).size().reset_index(name="copies")
     grouped = grouped.astype(object).where(grouped.notna(), None)
-    grouped["__k"] = grouped.apply(lambda r: (r["created_at"], r[IDS[table]] if r[IDS[table]] is not None else -math.inf), axis=1)
+    # (created_at, id) orders the rows; distinct rows tied on both are ordered
+    # by the remaining columns in table order, nulls first.
+    rest = [c for c in cols if c not in ("created_at", IDS[table])]
+
+    def order(r):
+        tail = tuple((0,) if isnull(r[c]) else (1, r[c]) for c in rest)
+        return (r["created_at"], r[IDS[table]] if r[IDS[table]] is not None else -math.inf) + tail
+
+    grouped["__k"] = grouped.apply(order, axis=1)
     grouped = grouped.sort_values("__k", kind="stable")
     seen = [set() for _ in KEYS[table]]
     out = []
