@@ -202,9 +202,10 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least squares of (k, n, plateau) for one polymer from grouped sums.
 
     For fixed (k, n) the best plateau is a clamped closed form, so the search
-    is two-dimensional: a coarse grid, then repeated refinement around the best
-    cell. Inputs are one row per (hour, concentration) with the count, sum and
-    sum of squares of the release values.
+    is two-dimensional: a global grid, then repeated refinement around each of
+    its best cells, so a fit is not caught in the first basin it finds.
+    Inputs are one row per (hour, concentration) with the count, sum and sum
+    of squares of the release values.
     """
     t = pdf["t"].to_numpy(float)
     c = pdf["c"].to_numpy(float)
@@ -222,31 +223,44 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         p = np.clip(p, *P_BOUNDS)
         return syy - 2 * p * sfy + p * p * sff, p
 
-    def search(k_lo, k_hi, n_lo, n_hi, steps):
-        ks = np.linspace(k_lo, k_hi, steps)
-        ns = np.linspace(n_lo, n_hi, steps)
-        kk, nn = np.meshgrid(ks, ns, indexing="ij")
-        kk, nn = kk.ravel(), nn.ravel()
+    def best_of(kk: np.ndarray, nn: np.ndarray):
+        """Smallest SSE over the given (k, n) points, evaluated in chunks."""
         best = None
-        for start in range(0, kk.size, 256):
-            s, p = sse_for(kk[start:start + 256], nn[start:start + 256])
+        for start in range(0, kk.size, 512):
+            s, p = sse_for(kk[start:start + 512], nn[start:start + 512])
             i = int(np.argmin(s))
             cand = (s[i], kk[start + i], nn[start + i], p[i])
             if best is None or cand[0] < best[0]:
                 best = cand
-        return best, (ks[1] - ks[0]), (ns[1] - ns[0])
-
-    best, dk, dn = search(*K_BOUNDS, *N_BOUNDS, 41)
-    # Coarse grid over log-spaced rates as well, since small rates matter.
-    for _ in range(30):
-        k0, n0 = best[1], best[2]
-        cand, dk2, dn2 = search(max(K_BOUNDS[0], k0 - dk), min(K_BOUNDS[1], k0 + dk),
-                                max(N_BOUNDS[0], n0 - dn), min(N_BOUNDS[1], n0 + dn), 9)
-        if cand[0] <= best[0]:
-            best = cand
-        dk, dn = dk2, dn2
-        if dk < 1e-7 and dn < 1e-7:
-            break
+        return best
+
+    # Global grid: rates log-spaced (small rates matter as much as large
+    # ones), exponents evenly spaced.
+    ks = np.geomspace(*K_BOUNDS, 240)
+    ns = np.linspace(*N_BOUNDS, 141)
+    kk, nn = (a.ravel() for a in np.meshgrid(ks, ns, indexing="ij"))
+    sse = np.concatenate([sse_for(kk[i:i + 512], nn[i:i + 512])[0] for i in range(0, kk.size, 512)])
+
+    # Refine the best few cells, each by shrinking 9 x 9 grids around it.
+    best = None
+    for cell in np.argsort(sse)[:8]:
+        ki, ni = divmod(int(cell), ns.size)
+        k_lo, k_hi = ks[max(ki - 1, 0)], ks[min(ki + 1, ks.size - 1)]
+        n_lo, n_hi = ns[max(ni - 1, 0)], ns[min(ni + 1, ns.size - 1)]
+        local = (sse[cell], kk[cell], nn[cell], sse_for(kk[cell:cell + 1], nn[cell:cell + 1])[1][0])
+        for _ in range(40):
+            gk, gn = (a.ravel() for a in np.meshgrid(np.linspace(k_lo, k_hi, 9),
+                                                     np.linspace(n_lo, n_hi, 9), indexing="ij"))
+            cand = best_of(gk, gn)
+            if cand[0] <= local[0]:
+                local = cand
+            dk, dn = (k_hi - k_lo) / 8, (n_hi - n_lo) / 8
+            if dk < 1e-9 and dn < 1e-9:
+                break
+            k_lo, k_hi = max(K_BOUNDS[0], local[1] - dk), min(K_BOUNDS[1], local[1] + dk)
+            n_lo, n_hi = max(N_BOUNDS[0], local[2] - dn), min(N_BOUNDS[1], local[2] + dn)
+        if best is None or local[0] < best[0]:
+            best = local
     s, k, nexp, p = best
     kp = np.maximum(0.04, k * (1.0 - 0.012 * (c - 5.0)))
     f = 1.0 - np.exp(-kp * np.power(t, nexp))

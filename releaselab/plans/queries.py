@@ -13,7 +13,7 @@ from releaselab.operators import audit, dashboard, reports, series, statistics
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
 from releaselab.session import new_run_dir
-from releaselab.sources.csv_io import read_master_csv, write_csv
+from releaselab.sources.csv_io import MASTER_SCHEMA, read_master_csv, write_csv
 from releaselab.sources.raw import BASE_TABLES
 
 
@@ -122,8 +122,8 @@ def master_analytical(spark, folder, output: str | None = None):
     lab = _lab(spark, folder)
     path = output or new_run_dir(spark, "master_analytical")
     lab.master().write.mode("overwrite").partitionBy("time_point_hours").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*master_ops.MASTER_COLUMNS)
+    # The schema keeps the hour partition column a bigint (inference would make it int).
+    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*master_ops.MASTER_COLUMNS)
 
 
 def formulation_summary(spark, folder, output: str | None = None):
