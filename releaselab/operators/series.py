@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from releaselab.functions.labels import TIME_GRID
+from releaselab.session import checkpoint_dir
 
 ORDER = ("time_point_hours", "measurement_id")
 
@@ -189,101 +190,149 @@ def assign_measurement_ids(readings: DataFrame, start_after: int = 0) -> DataFra
 
 # -- kinetic fit --------------------------------------------------------------------------------
 
-_FIT_SCHEMA = T.StructType([
-    T.StructField("polymer_name", T.StringType()), T.StructField("rate_k", T.DoubleType()),
-    T.StructField("exponent_n", T.DoubleType()), T.StructField("plateau_pct", T.DoubleType()),
-    T.StructField("sse", T.DoubleType()), T.StructField("point_count", T.LongType()),
-])
-
 K_BOUNDS, N_BOUNDS, P_BOUNDS = (0.001, 2.0), (0.1, 1.5), (1.0, 100.0)
+GRID_K, GRID_N = 96, 57      # global grid: log-spaced rates x evenly spaced exponents
+STARTS, LEVELS, SIDE = 6, 11, 11  # best global cells refined by shrinking SIDE x SIDE grids
+CHUNK_POINTS = 4096          # design points per chunk handed to one Python call
 
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("polymer_name", T.StringType()), T.StructField("sfy", T.ArrayType(T.DoubleType())),
+    T.StructField("sff", T.ArrayType(T.DoubleType())),
+])
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least squares of (k, n, plateau) for one polymer from grouped sums.
 
-    For fixed (k, n) the best plateau is a clamped closed form, so the search
-    is two-dimensional: a global grid, then repeated refinement around each of
-    its best cells, so a fit is not caught in the first basin it finds.
-    Inputs are one row per (hour, concentration) with the count, sum and sum
-    of squares of the release values.
+def _partial_sums(batches):
+    """For each (polymer, chunk of design points, candidate list): per-candidate sums
+    of f*y and f*f*count, where f is the model curve without its plateau."""
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            t, c = np.asarray(row.t, float), np.asarray(row.c, float)
+            n, sy = np.asarray(row.n, float), np.asarray(row.sy, float)
+            ck, cn = np.asarray(row.ck, float), np.asarray(row.cn, float)
+            logt, scale = np.log(t), 1.0 - 0.012 * (c - 5.0)
+            sfy, sff = np.empty(ck.size), np.empty(ck.size)
+            for i in range(0, ck.size, 256):
+                kp = np.maximum(0.04, ck[i:i + 256, None] * scale[None, :])
+                f = 1.0 - np.exp(-kp * np.exp(cn[i:i + 256, None] * logt[None, :]))
+                sfy[i:i + 256] = (f * sy[None, :]).sum(axis=1)
+                sff[i:i + 256] = (f * f * n[None, :]).sum(axis=1)
+            out.append((row.polymer_name, sfy.tolist(), sff.tolist()))
+        yield pd.DataFrame(out, columns=["polymer_name", "sfy", "sff"])
+
+
+def _score(chunks: DataFrame, cands: DataFrame, totals: DataFrame) -> DataFrame:
+    """SSE of every candidate: (polymer_name, start, k, n, sse, p) per candidate.
+
+    ``cands`` has one row per polymer with equal-length arrays ck, cn, cs
+    (rate, exponent, start). Each chunk computes partial sums for all of its
+    polymer's candidates; the sums are added per candidate on Spark, so a
+    polymer with most of the design points is spread over many tasks.
     """
-    t = pdf["t"].to_numpy(float)
-    c = pdf["c"].to_numpy(float)
-    n_pts = pdf["n"].to_numpy(float)
-    sy = pdf["sy"].to_numpy(float)
-    syy = float(pdf["syy"].sum())
-    logt = np.log(t)
-
-    def sse_for(kk: np.ndarray, nn: np.ndarray):
-        kp = np.maximum(0.04, kk[:, None] * (1.0 - 0.012 * (c[None, :] - 5.0)))
-        f = 1.0 - np.exp(-kp * np.exp(nn[:, None] * logt[None, :]))
-        sfy = (f * sy[None, :]).sum(axis=1)
-        sff = (f * f * n_pts[None, :]).sum(axis=1)
-        p = np.where(sff > 0, sfy / np.where(sff > 0, sff, 1.0), P_BOUNDS[0])
-        p = np.clip(p, *P_BOUNDS)
-        return syy - 2 * p * sfy + p * p * sff, p
-
-    def best_of(kk: np.ndarray, nn: np.ndarray):
-        """Smallest SSE over the given (k, n) points, evaluated in chunks."""
-        best = None
-        for start in range(0, kk.size, 512):
-            s, p = sse_for(kk[start:start + 512], nn[start:start + 512])
-            i = int(np.argmin(s))
-            cand = (s[i], kk[start + i], nn[start + i], p[i])
-            if best is None or cand[0] < best[0]:
-                best = cand
-        return best
-
-    # Global grid: rates log-spaced (small rates matter as much as large
-    # ones), exponents evenly spaced.
-    ks = np.geomspace(*K_BOUNDS, 240)
-    ns = np.linspace(*N_BOUNDS, 141)
-    kk, nn = (a.ravel() for a in np.meshgrid(ks, ns, indexing="ij"))
-    sse = np.concatenate([sse_for(kk[i:i + 512], nn[i:i + 512])[0] for i in range(0, kk.size, 512)])
-
-    # Refine the best few cells, each by shrinking 9 x 9 grids around it.
-    best = None
-    for cell in np.argsort(sse)[:8]:
-        ki, ni = divmod(int(cell), ns.size)
-        k_lo, k_hi = ks[max(ki - 1, 0)], ks[min(ki + 1, ks.size - 1)]
-        n_lo, n_hi = ns[max(ni - 1, 0)], ns[min(ni + 1, ns.size - 1)]
-        local = (sse[cell], kk[cell], nn[cell], sse_for(kk[cell:cell + 1], nn[cell:cell + 1])[1][0])
-        for _ in range(40):
-            gk, gn = (a.ravel() for a in np.meshgrid(np.linspace(k_lo, k_hi, 9),
-                                                     np.linspace(n_lo, n_hi, 9), indexing="ij"))
-            cand = best_of(gk, gn)
-            if cand[0] <= local[0]:
-                local = cand
-            dk, dn = (k_hi - k_lo) / 8, (n_hi - n_lo) / 8
-            if dk < 1e-9 and dn < 1e-9:
-                break
-            k_lo, k_hi = max(K_BOUNDS[0], local[1] - dk), min(K_BOUNDS[1], local[1] + dk)
-            n_lo, n_hi = max(N_BOUNDS[0], local[2] - dn), min(N_BOUNDS[1], local[2] + dn)
-        if best is None or local[0] < best[0]:
-            best = local
-    s, k, nexp, p = best
-    kp = np.maximum(0.04, k * (1.0 - 0.012 * (c - 5.0)))
-    f = 1.0 - np.exp(-kp * np.power(t, nexp))
-    # Exact SSE for the returned parameters from the grouped sums.
-    sse = float(syy - 2 * p * (f * sy).sum() + p * p * (f * f * n_pts).sum())
-    return pd.DataFrame([{"polymer_name": pdf["polymer_name"].iloc[0], "rate_k": float(k),
-                          "exponent_n": float(nexp), "plateau_pct": float(p), "sse": max(sse, 0.0),
-                          "point_count": int(n_pts.sum())}])
+    # Few bytes but much arithmetic: an explicit partition count (which
+    # adaptive execution does not coalesce) keeps the chunks on separate cores.
+    slots = chunks.sparkSession.sparkContext.defaultParallelism
+    partial = (chunks.join(cands, "polymer_name")
+               .repartition(slots, "polymer_name", "chunk")
+               .select("polymer_name", "t", "c", "n", "sy", "ck", "cn")
+               .mapInPandas(_partial_sums, _PARTIAL_SCHEMA))
+    sums = (partial.select("polymer_name", F.posexplode(F.arrays_zip("sfy", "sff")).alias("i", "v"))
+            .groupBy("polymer_name", "i").agg(F.sum("v.sfy").alias("sfy"), F.sum("v.sff").alias("sff")))
+    meta = cands.select("polymer_name", F.posexplode(F.arrays_zip("ck", "cn", "cs")).alias("i", "m"))
+    p = F.least(F.greatest(F.when(F.col("sff") > 0, F.col("sfy") / F.col("sff")).otherwise(F.lit(P_BOUNDS[0])),
+                           F.lit(P_BOUNDS[0])), F.lit(P_BOUNDS[1]))
+    return (sums.join(meta, ["polymer_name", "i"]).join(totals, "polymer_name")
+            .withColumn("p", p)
+            .select("polymer_name", F.col("m.cs").alias("start"), F.col("m.ck").alias("k"),
+                    F.col("m.cn").alias("n"), "p",
+                    (F.col("syy") - 2 * F.col("p") * F.col("sfy") + F.col("p") * F.col("p") * F.col("sff"))
+                    .alias("sse")))
 
 
 def fit_release_kinetics(vm: DataFrame, min_points: int = 3) -> DataFrame:
     """Per polymer with at least ``min_points`` readings at hours > 0: fitted (k, n, plateau) and SSE.
 
-    Readings are first summed per (polymer, hour, concentration) on Spark, so
-    the solver sees one row per distinct design point, not per reading.
+    Least squares of plateau x (1 - exp(-k' t^n)), k' = max(0.04, k (1 - 0.012 (c - 5))).
+    For fixed (k, n) the best plateau is a clamped closed form, so the search
+    is over (k, n): a global grid, then shrinking grids around each of its
+    best cells, so a fit is not caught in the first basin it finds. Readings
+    are summed per (polymer, hour, concentration) design point and packed
+    into chunks of bounded size; every search level is one distributed pass
+    over the chunks, and the returned SSE is exact for the returned parameters.
     """
+    spark = vm.sparkSession
+    checkpoint_dir(spark)
     v = F.col("cumulative_release_pct")
     pts = (vm.where(F.col("time_point_hours") > 0)
            .groupBy("polymer_name", F.col("time_point_hours").alias("t"), F.col("polymer_conc_pct").alias("c"))
            .agg(F.count(v).alias("n"), F.sum(v).alias("sy"), F.sum(v * v).alias("syy")))
-    enough = pts.groupBy("polymer_name").agg(F.sum("n").alias("__total")).where(F.col("__total") >= min_points)
-    return pts.join(enough.select("polymer_name"), "polymer_name", "left_semi").groupBy(
-        "polymer_name").applyInPandas(_fit_group, _FIT_SCHEMA)
+    totals = (pts.groupBy("polymer_name").agg(F.sum("n").alias("point_count"), F.sum("syy").alias("syy"),
+                                              F.count(F.lit(1)).alias("__d"))
+              .where(F.col("point_count") >= min_points))
+    chunk_count = F.ceil(F.col("__d") / F.lit(CHUNK_POINTS))
+    chunks = (pts.join(totals.select("polymer_name", "__d"), "polymer_name")
+              .withColumn("chunk", F.pmod(F.xxhash64("t", "c"), chunk_count))
+              .groupBy("polymer_name", "chunk")
+              .agg(F.collect_list("t").alias("t"), F.collect_list("c").alias("c"),
+                   F.collect_list("n").alias("n"), F.collect_list("sy").alias("sy"))
+              .checkpoint())
+    totals = totals.select("polymer_name", "point_count", "syy").checkpoint()
+
+    # Global grid, the same for every polymer.
+    i = F.sequence(F.lit(0), F.lit(GRID_K * GRID_N - 1))
+    k_of = lambda x: F.lit(K_BOUNDS[0]) * F.pow(F.lit(K_BOUNDS[1] / K_BOUNDS[0]),
+                                                 F.floor(x / GRID_N) / F.lit(GRID_K - 1))
+    n_of = lambda x: F.lit(N_BOUNDS[0]) + (x % GRID_N) * F.lit((N_BOUNDS[1] - N_BOUNDS[0]) / (GRID_N - 1))
+    grid = totals.select("polymer_name", F.transform(i, k_of).alias("ck"), F.transform(i, n_of).alias("cn"),
+                         F.transform(i, lambda x: x).alias("cs"))
+    scored = _score(chunks, grid, totals)
+    # The best cells start local searches bounded by their neighbouring grid lines.
+    k_step = (K_BOUNDS[1] / K_BOUNDS[0]) ** (1.0 / (GRID_K - 1))
+    n_step = (N_BOUNDS[1] - N_BOUNDS[0]) / (GRID_N - 1)
+    rank = F.row_number().over(Window.partitionBy("polymer_name").orderBy("sse", "k", "n"))
+    state = (scored.withColumn("__r", rank).where(F.col("__r") <= STARTS)
+             .select("polymer_name", F.col("__r").alias("start"), "k", "n", "p", "sse",
+                     F.greatest(F.col("k") / k_step, F.lit(K_BOUNDS[0])).alias("k_lo"),
+                     F.least(F.col("k") * k_step, F.lit(K_BOUNDS[1])).alias("k_hi"),
+                     F.greatest(F.col("n") - n_step, F.lit(N_BOUNDS[0])).alias("n_lo"),
+                     F.least(F.col("n") + n_step, F.lit(N_BOUNDS[1])).alias("n_hi"))
+             .checkpoint())
+
+    j = F.sequence(F.lit(0), F.lit(SIDE * SIDE - 1))
+    last = SIDE - 1
+    for _ in range(LEVELS):
+        local = state.select(
+            "polymer_name", "start",
+            F.transform(j, lambda x: F.col("k_lo") + F.floor(x / SIDE) * (F.col("k_hi") - F.col("k_lo")) / last)
+            .alias("ck"),
+            F.transform(j, lambda x: F.col("n_lo") + (x % SIDE) * (F.col("n_hi") - F.col("n_lo")) / last)
+            .alias("cn"),
+            F.array_repeat(F.col("start"), SIDE * SIDE).alias("cs"))
+        cands = local.groupBy("polymer_name").agg(
+            F.flatten(F.collect_list("ck")).alias("ck"), F.flatten(F.collect_list("cn")).alias("cn"),
+            F.flatten(F.collect_list("cs")).alias("cs"))
+        best = (_score(chunks, cands, totals).groupBy("polymer_name", "start")
+                .agg(F.min_by(F.struct("k", "n", "p", "sse"), F.struct("sse", "k", "n")).alias("b")))
+        better = F.col("b.sse") < F.col("sse")
+        dk, dn = (F.col("k_hi") - F.col("k_lo")) / last, (F.col("n_hi") - F.col("n_lo")) / last
+        nk = F.when(better, F.col("b.k")).otherwise(F.col("k"))
+        nn = F.when(better, F.col("b.n")).otherwise(F.col("n"))
+        state = (state.join(best, ["polymer_name", "start"])
+                 .select("polymer_name", "start", nk.alias("k"), nn.alias("n"),
+                         F.when(better, F.col("b.p")).otherwise(F.col("p")).alias("p"),
+                         F.when(better, F.col("b.sse")).otherwise(F.col("sse")).alias("sse"),
+                         F.greatest(nk - dk, F.lit(K_BOUNDS[0])).alias("k_lo"),
+                         F.least(nk + dk, F.lit(K_BOUNDS[1])).alias("k_hi"),
+                         F.greatest(nn - dn, F.lit(N_BOUNDS[0])).alias("n_lo"),
+                         F.least(nn + dn, F.lit(N_BOUNDS[1])).alias("n_hi"))
+                 .checkpoint())
+
+    winner = state.groupBy("polymer_name").agg(F.min_by(F.struct("k", "n", "p", "sse"),
+                                                         F.struct("sse", "start")).alias("w"))
+    return winner.join(totals, "polymer_name").select(
+        "polymer_name", F.col("w.k").alias("rate_k"), F.col("w.n").alias("exponent_n"),
+        F.col("w.p").alias("plateau_pct"), F.greatest(F.col("w.sse"), F.lit(0.0)).alias("sse"),
+        F.col("point_count").cast("bigint").alias("point_count"))
 
 
 # -- bootstrap band -------------------------------------------------------------------------------
