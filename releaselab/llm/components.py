@@ -32,9 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ignored.
     """
     links = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    before = (links.count(),)
     while True:
-        links = checkpointed(_hung(_hung(links, False), True))
+        links = checkpointed(_hung(_hung(links, False), True), before[0])
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(1 << 31)))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

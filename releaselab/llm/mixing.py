@@ -71,17 +71,17 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
             cells = cells.withColumn(f"{c}_target", flat)
             scale = cells.groupBy(c).agg(F.first(f"{c}_target").alias("t")).agg(F.sum("t")).first()[0] or 1.0
             cells = cells.withColumn(f"{c}_target", F.col(f"{c}_target") * (total / scale))
-    cells = checkpointed(cells.withColumn("weight", F.col("tokens").cast("double")))
+    count = cells.count()
+    cells = checkpointed(cells.withColumn("weight", F.col("tokens").cast("double")), count)
     for sweep in range(1, SWEEPS + 1):
-        off = F.lit(0.0)
         for c in columns:
             now = F.sum("weight").over(Window.partitionBy(c))
             factor = F.when(now > 0, F.col(f"{c}_target") / now).otherwise(0.0)
             cells = cells.withColumn("factor", factor).withColumn("weight", F.col("weight") * F.col("factor"))
-            off = F.greatest(off, F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0))
+            off = F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
             cells = cells.withColumn("off", off if c == columns[0] else F.greatest("off", off))
         if sweep % 3 == 0:
-            cells = checkpointed(cells)
+            cells = checkpointed(cells, count)
             if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
                 break
     return cells.select(*columns, "tokens", "weight")
@@ -89,7 +89,6 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
 
 def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
     """Add ``probability``: in proportion to weight over tokens, 1 at most, for ``keep`` of all tokens in expectation."""
-    cells = checkpointed(cells)
     tokens, weights = (x or 0 for x in cells.agg(F.sum("tokens"), F.sum("weight")).first())
     if not weights:
         return cells.withColumn("probability", F.lit(1.0))

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releaselab.llm.storage import checkpointed
+from releaselab.llm.storage import ROWS, checkpointed
 from releaselab.llm.words import slices
 
 END_OF_DOCUMENT = 2
@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, tokenizer_dir: str | Non
     while count:
         last = tasks == 1
         dealt = items.repartition(tasks, F.xxhash64("members", F.lit(tasks)))
-        packed = checkpointed(dealt.mapInArrow(_round(length, SLACK), kind))
+        packed = checkpointed(dealt.mapInArrow(_round(length, SLACK), kind), tasks * ROWS)
         after = packed.count()
         if last or after > (1 - LEAST_GAIN) * count:
             ready.append(packed)

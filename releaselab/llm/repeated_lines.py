@@ -137,12 +137,12 @@ def add_documents(index: LineIndex, docs: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col)).where(F.col("id").isNotNull())
     references = checkpointed(
         texts.mapInArrow(_references, f"key binary, id {texts.schema['id'].dataType.simpleString()}").distinct())
-    counts = checkpointed(_counted(references, index.shards))
+    counts = _counted(references, index.shards)
 
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"shard": rows["shard"][:1], "cells": [CuckooFilter.of(_hashes(rows["key"])).cells.tobytes()]})
 
-    filters = checkpointed(counts.select("shard", "key").groupBy("shard").applyInPandas(built, "shard int, cells binary"))
+    filters = counts.select("shard", "key").groupBy("shard").applyInPandas(built, "shard int, cells binary")
     return replace(index, segments=(*index.segments, Segment(references, counts, filters)))
 
 
@@ -193,10 +193,9 @@ def repeated_lines(index: LineIndex, least_documents: int = LEAST_DOCUMENTS) ->
     every = probed[0]
     for more in probed[1:]:
         every = every.union(more)
-    every = checkpointed(every.where(F.col("elsewhere") | (F.col("n_docs") >= least_documents)))
-    summed = (every.where("elsewhere").groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
-              .where(F.col("n_docs") >= least_documents))
-    return every.where("not elsewhere").select("key", "last_id").union(summed.select("key", "last_id"))
+    return (every.where(F.col("elsewhere") | (F.col("n_docs") >= least_documents))
+            .groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
+            .where(F.col("n_docs") >= least_documents).select("key", "last_id"))
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
