@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releaselab.llm.salting import salted_join
 from releaselab.llm.storage import checkpointed
 
 
 def _hung(links: DataFrame, to_smaller: bool) -> DataFrame:
     """Hang neighbours onto the least node around: of each node, the smaller neighbours or the larger ones.
 
-    Sums per node run before the shuffle, and the join splits nodes with very many links.
+    Minima per node start before the shuffle, and nodes with very many links are spread over tasks.
     """
     both = links if to_smaller else links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = both.join(least, "a")
+    joined = salted_join(both, least, "a")
     if to_smaller:
         out = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
     else:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releaselab.llm.components import connected_components
+from releaselab.llm.salting import salted_join
 from releaselab.llm.storage import checkpointed
 from releaselab.llm.words import mix, slices, word_hashes
 
@@ -212,8 +213,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, id_col: str = "doc
     labels = (nodes.select("node", "id").join(groups, "node", "left")
               .select("node", "id", F.coalesce("component", "node").alias("component")))
     least = labels.groupBy("component").agg(F.min("id").alias("component_id"))
-    labels = labels.join(least, "component").select("node", "component_id")
-    found = signed.select("id", "n_shingles", "node").join(labels, "node", "left")
+    labels = salted_join(labels, least, "component").select("node", "component_id")
+    found = salted_join(signed.select("id", "n_shingles", "node"), labels, "node", "left")
     component_id = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", component_id.alias("component_id"),
                         F.col("id").eqNullSafe(component_id).alias("kept"))

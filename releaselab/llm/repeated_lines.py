@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releaselab.llm.salting import salted_join
 from releaselab.llm.storage import checkpointed
 from releaselab.llm.words import SPACES, mix
 
@@ -230,7 +231,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, least_documents: int
     references = index.segments[0].references
     for more in index.segments[1:]:
         references = references.union(more.references)
-    drops = references.join(repeated, "key").where("id != last_id").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    drops = salted_join(references, repeated, "key").where("id != last_id").groupBy("id").agg(F.collect_list("key").alias("keys"))
     rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     named = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"),
                         *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(rest)])
