@@ -38,6 +38,8 @@ SHARE = 8
 ROUNDS, RATE = 3, 4e-3
 #: Windows of one trainer in a round.
 TRAINER = 40_000
+#: Words of a window in scoring, over all texts that are read side by side; bytes of these texts.
+READ, SIDE_BY_SIDE = 1 << 14, 1 << 24
 SMOOTHING = 0.1
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 _SCALE = 1 / np.log(10)
@@ -96,7 +98,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(AT_HAND).collect()
+    level = F.floor(F.log2("n") * 8).cast("int")
+    least, taken = 1 << 30, 0
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("d")).collect(), reverse=True):
+        taken += r.d
+        if taken > AT_HAND:
+            break
+        least = r.level
+    top = sorted(counts.where(level >= least).collect(), key=lambda r: (-r.n, r.word))  # AT_HAND words at most
     by_ending = {r.ending: (r.n, r.d) for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("d")).collect()}
     words, distinct = (sum(x[i] for x in by_ending.values()) for i in (0, 1))
     classes = np.zeros(ENDINGS)
@@ -281,23 +290,26 @@ def read_through(net: Network, words: np.ndarray, bounds: np.ndarray) -> np.ndar
     starts, lengths = bounds[:-1][order], lengths[order]
     out, state = np.zeros(len(words), np.float64), np.zeros((len(order), STATE), np.float32)
     last = np.full(len(order), INPUTS)
-    for low in range(0, int(lengths.max(initial=0)), WINDOW):
-        states, places = [], []
-        for t in range(low, min(low + WINDOW, int(lengths[0]))):
-            live = int(np.searchsorted(-lengths, -t))  # texts with more than t words come first
-            state[:live] = net.step(last[:live], state[:live])[0]
-            states.append(state[:live].copy())
-            places.append(starts[:live] + t)
-            last[:live] = words[places[-1]]
-        places = np.concatenate(places)
-        out[places] = net.likelihood(np.concatenate(states), words[places])
+    states, places, held = [], [], 0
+    longest = int(lengths.max(initial=0))
+    for t in range(longest):
+        live = int(np.searchsorted(-lengths, -t))  # texts with more than t words come first
+        state[:live] = net.step(last[:live], state[:live])[0]
+        states.append(state[:live].copy())
+        places.append(starts[:live] + t)
+        last[:live] = words[places[-1]]
+        held += live
+        if held >= READ or t == longest - 1:
+            places = np.concatenate(places)
+            out[places] = net.likelihood(np.concatenate(states), words[places])
+            states, places, held = [], [], 0
     return out
 
 
 def _scores(known, net):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, SIDE_BY_SIDE):
                 vocabulary_ = known.value
                 words, counts, hashes, bounds = _network_words(part.column(1), vocabulary_)
                 score = read_through(Network(net.value), words, bounds) * _SCALE

@@ -25,7 +25,7 @@ from releaselab.llm.words import MARKS_APART, slices, word_hashes
 WORDS, SIZE, NONZERO = 1 << 13, 32, 4
 #: Neighbours on either side that count as context.
 REACH = 2
-#: Most labelled documents that the network learns from.
+#: Most labelled documents, about, that the network learns from.
 LABELLED = 20_000
 HIDDEN, EPOCHS, BATCH, RATE = 32, 60, 256, 3e-3
 _CHUNK = 1 << 18
@@ -150,7 +150,7 @@ def train(x: np.ndarray, y: np.ndarray) -> tuple[tuple[np.ndarray, ...], float]:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learn word vectors from all texts, and quality from ``labels`` (``id_col``, ``label_col`` 0 or 1).
 
-    At most ``LABELLED`` labelled documents are used, chosen by a hash of their id.
+    About ``LABELLED`` labelled documents are used at most, chosen by a hash of their id.
     Labels that are null, or of ids that ``docs`` lacks, don't count; of repeated
     labels the largest does. Without labels every score is 0.5.
     """
@@ -166,10 +166,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["label", "features"])
 
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(LABELLED))
-    rows = (texts.join(F.broadcast(chosen), "id").select("label", "text")  # LABELLED rows at most
-            .mapInArrow(featured, "label int, features binary").orderBy("features", "label").limit(2 * LABELLED).collect())
+              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label")))
+    share = LABELLED / max(LABELLED, chosen.count())
+    chosen = chosen.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = sorted(texts.join(F.broadcast(chosen), "id").select("label", "text")  # about LABELLED rows at most
+                  .mapInArrow(featured, "label int, features binary").collect(), key=lambda r: (r.features, r.label))
     x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1).astype(float)
     y = np.array([r.label for r in rows], float)
     order = np.random.default_rng(0).permutation(len(rows))
