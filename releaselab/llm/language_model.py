@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from releaselab.llm.storage import checkpointed
 from releaselab.llm.sums import array_sum
-from releaselab.llm.words import WORDS, mix, slices, text_bytes, word_hashes, word_spans
+from releaselab.llm.words import mix, slices, words_and_endings
 
 #: Frequent words with outputs of their own, in classes of GROUP; classes of endings for all other words.
 FREQUENT, GROUP, ENDINGS = 1024, 64, 64
@@ -39,22 +39,19 @@ ROUNDS, RATE = 3, 4e-3
 #: Windows of one trainer in a round.
 TRAINER = 40_000
 #: Words of a window in scoring, over all texts that are read side by side; bytes of these texts.
-READ, SIDE_BY_SIDE = 1 << 14, 1 << 24
+READ, SIDE_BY_SIDE = 1 << 14, 1 << 23
 SMOOTHING = 0.1
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 _SCALE = 1 / np.log(10)
+_CLASS = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with an ``END`` per text, the class of each word's ending, and the n + 1 bounds."""
-    hashes, bounds = word_hashes(texts)
-    data, offsets = text_bytes(texts)
-    last = [low + after - 1 for low, _, after in word_spans(data, offsets, WORDS)]
-    last = np.concatenate(last) if last else np.zeros(0, np.int64)
-    before = np.where(last > 0, data[np.maximum(last - 1, 0)], 0).astype(np.uint64) if len(last) else last.astype(np.uint64)
-    ending = (mix(data[last].astype(np.uint64) * np.uint64(256) + before) % np.uint64(ENDINGS)).astype(np.int64) if len(last) else last
+    hashes, endings, bounds = words_and_endings(texts)
+    classes = _CLASS[endings]
     ends = bounds[1:]
-    return np.insert(hashes, ends, END), np.insert(ending, ends, 0), bounds + np.arange(len(bounds))
+    return np.insert(hashes, ends, END), np.insert(classes, ends, 0), bounds + np.arange(len(bounds))
 
 
 @dataclass(frozen=True)

@@ -52,8 +52,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Blocks of words: (start of the block, first byte of each word, byte after each word)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of words: (start of the block, bytes of all words, first byte of each word, byte after each word)."""
     low = 0
     while low < len(data):
         high = min(low + BLOCK, len(data))
@@ -68,33 +68,40 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray = WORDS)
         first[edges] = inside[1:][edges]
         after = inside[:-1] & change
         after[edges] = inside[:-1][edges]
-        yield low, np.flatnonzero(first), np.flatnonzero(after)
+        yield low, data[low:high][inside[1:-1]], np.flatnonzero(first), np.flatnonzero(after)
         low = high
 
 
-def word_hashes(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the n + 1 bounds of each text's words.
+def words_and_endings(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in order, the last two bytes of each as a number, and the n + 1 bounds of each text's words.
 
-    ``lower`` treats A-Z as a-z. A null text has no words.
+    ``lower`` treats A-Z as a-z in the hashes. A null text has no words.
     """
     data, offsets = text_bytes(texts)
-    letters, hashes, starts = _lowered if lower else _as_is, [], []
+    letters = _lowered if lower else _as_is
+    hashes, endings, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
     powers = np.zeros(0, np.uint64)
-    for low, first, after in word_spans(data, offsets, kinds):
+    for low, inside, first, after in word_spans(data, offsets, kinds):
         if not len(first):
             continue
-        longest = int((after - first).max())
-        if len(powers) < longest:
+        lengths = (after - first).astype(np.int32)
+        if len(powers) < (longest := int(lengths.max())):
             powers = _powers(longest)
-        lengths = after - first
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-        sums = letters[data[low + np.repeat(first, lengths) + at]] * powers[at]
-        hashes.append(mix(np.add.reduceat(sums, ends - lengths) + lengths.astype(np.uint64)))
+        ends = np.cumsum(lengths, dtype=np.int32)
+        begins = ends - lengths
+        sums = letters[inside]
+        sums *= powers[np.arange(len(inside), dtype=np.int32) - np.repeat(begins, lengths)]
+        hashes.append(mix(np.add.reduceat(sums, begins) + lengths.astype(np.uint64)))
+        last = inside[ends - 1].astype(np.uint16)
+        endings.append(last << np.uint16(8) | np.where(lengths > 1, inside[ends - 2], 0).astype(np.uint16))
         starts.append(first + low)
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    return np.concatenate(hashes), np.concatenate(endings), np.searchsorted(np.concatenate(starts), offsets)
+
+
+def word_hashes(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the n + 1 bounds of each text's words."""
+    hashes, _, bounds = words_and_endings(texts, lower, kinds)
+    return hashes, bounds
 
 
 def slices(batch: pa.RecordBatch, column: int | str, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
