@@ -79,3 +79,10 @@ def double_text(col: Column | str) -> Column:
     return F.when(c.isNull(), F.lit(None)).when(
         s.contains(".") | s.contains("E") | s.contains("e") | s.isin("NaN", "Infinity", "-Infinity"), s
     ).otherwise(F.concat(s, F.lit(".0")))
+
+
+def plain_double_text(col: Column | str) -> Column:
+    """Like ``double_text``, with tiny and large numbers written out ('0.00031'), down to 18 decimals."""
+    text = double_text(col)
+    digits = text.try_cast("decimal(38,18)").cast("string")
+    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(digits, r"(\.[0-9]+?)0+$", "$1"), text)).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releaselab.functions.exact import HALF_EVEN, round_quotient, to_double
-from releaselab.functions.labels import double_text
+from releaselab.functions.labels import double_text, plain_double_text
 from releaselab.operators.loads import SPECS, key_name, rule_checks
 from releaselab.operators.master import MASTER_COLUMNS, MASTER_TYPES
 
@@ -54,7 +54,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         spec = SPECS[name]
         rules = F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in rule_checks(spec)]))
-        frames.append(df.select(*spec.columns).distinct()
+        frames.append(df.select(*spec.columns).where(F.size(rules) > 0).distinct()
                       .select(F.lit(name).alias("table_name"), F.col(spec.id_col).alias("row_id"),
                               "created_at", F.explode(rules).alias("rule")))
     return _union(frames)
@@ -62,7 +62,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def key_text(cols: tuple[str, ...]):
     if cols == ("batch_id", "time_point_hours"):
-        return F.concat(F.col("batch_id").cast("string"), F.lit("|"), double_text("time_point_hours"))
+        return F.concat(F.col("batch_id").cast("string"), F.lit("|"), plain_double_text("time_point_hours"))
     (c,) = cols
     return F.col(c).cast("string")
 

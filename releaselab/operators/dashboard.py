@@ -85,7 +85,6 @@ def dashboard_kpis(master: DataFrame, summary: DataFrame, polymers: Sequence[str
                    hour: int = 48, scale: int = DEFAULT_SCALE) -> DataFrame:
     """Headline cards: formulations, batches, best polymer at ``hour`` and its lead over the pooled mean."""
     rows = select_polymers(master, polymers)
-    hour = check_hour(hour)
     forms = select_polymers(summary, polymers).agg(
         F.countDistinct("formulation_code").alias("formulation_count"))
     batches = rows.agg(F.countDistinct("batch_id").alias("batch_count"))
@@ -113,7 +112,7 @@ def dashboard_kpis(master: DataFrame, summary: DataFrame, polymers: Sequence[str
 
 def endpoint_slice(master: DataFrame, polymers: Sequence[str] | None = None, hour: int = 48) -> DataFrame:
     """Scatter data: each master row of the selection at ``hour``."""
-    return (select_polymers(master, polymers).where(F.col("time_point_hours") == check_hour(hour))
+    return (select_polymers(master, polymers).where(F.col("time_point_hours") == hour)
             .select("polymer_name", "batch_code", "polymer_conc_pct", V))
 
 

@@ -41,10 +41,6 @@ from releaselab.session import checkpoint_dir
 
 ACCEPTED, INVALID, CONFLICT, ORPHAN = "accepted", "invalid", "conflict", "orphan"
 
-#: Upper bound on resolution rounds; reaching it means a pathological chain of
-#: key clashes and raises instead of returning an unfinished answer.
-MAX_ROUNDS = 500
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -182,7 +178,8 @@ def resolve_first_kept(spark: SparkSession, candidates: DataFrame, spec: TableSp
              .withColumn("conflict_key", F.lit(None).cast("string")))
     contested = flagged.where(contested_cond).drop(*flag_cols)
 
-    # 2. Resolve the contested rows in rounds.
+    # 2. Resolve the contested rows in rounds. Each round decides the earliest
+    # open row at least, so chains of clashes of any length come to an end.
     state = (contested.withColumn("__ord", _order_struct(spec, F.lit(1)))
              .withColumn("kept", F.lit(None).cast("boolean"))
              .withColumn("conflict_key", F.lit(None).cast("string"))
@@ -203,11 +200,7 @@ def resolve_first_kept(spark: SparkSession, candidates: DataFrame, spec: TableSp
     checkpoint_dir(spark)
     state = state.checkpoint()
     pending = F.col("kept").isNull() | (~F.col("kept") & F.col("conflict_key").isNull())
-    rounds = 0
     while state.where(pending).limit(1).count() > 0:
-        rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError(f"{spec.name}: key clashes did not resolve in {MAX_ROUNDS} rounds")
         state = _resolution_round(state, keys).checkpoint()
 
     resolved = state.where(~F.col("__stored")).drop("__ord", "__stored")

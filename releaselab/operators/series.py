@@ -26,9 +26,15 @@ ORDER = ("time_point_hours", "measurement_id")
 
 
 def _chunked(df: DataFrame, group: str, order: tuple[str, ...]) -> DataFrame:
-    """Range-partition by (group, order) and tag each row with its chunk (range partition) id."""
+    """Range-partition by (group, order) and tag each row with its chunk (range partition) id.
+
+    The boundaries come from a sample, so they may differ each time the rows are
+    dealt. The tagged rows are therefore written once, and every later step reads
+    the same chunks.
+    """
+    checkpoint_dir(df.sparkSession)
     return (df.repartitionByRange(F.col(group), *[F.col(c) for c in order])
-            .withColumn("__chunk", F.spark_partition_id()))
+            .withColumn("__chunk", F.spark_partition_id()).checkpoint())
 
 
 def positions_in_group(df: DataFrame, group: str, order: tuple[str, ...] = ORDER,
@@ -166,10 +172,13 @@ def late_readings(readings: DataFrame, clean_batches: DataFrame, allowed_days: f
     r = readings.select("measurement_id", "batch_id", "time_point_hours",
                         F.to_timestamp_ntz(F.col("created_at"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("created_at"))
     j = r.join(b, "batch_id")
-    base_us = F.unix_micros(F.col("batch_date").cast("timestamp"))
-    taken_us = base_us + F.round(F.col("time_point_hours") * F.lit(3_600_000_000.0)).cast("bigint")
-    created_us = F.unix_micros(F.col("created_at").cast("timestamp"))
-    taken_at = F.timestamp_micros(taken_us).cast("timestamp_ntz")
+    # Microseconds since the batch day began, counted without a time zone, so
+    # that clock changes of the session's zone don't shift them.
+    taken_us = F.round(F.col("time_point_hours") * F.lit(3_600_000_000.0)).cast("bigint")
+    clock = F.hour("created_at") * 3600 + F.minute("created_at") * 60 + F.second("created_at")
+    created_us = (F.datediff(F.col("created_at").cast("date"), F.col("batch_date")).cast("bigint") * 86_400 + clock) * 1_000_000
+    seconds = (taken_us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    taken_at = F.col("batch_date").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     limit_us = int(allowed_days * 86_400_000_000)
     return (j.where(created_us > taken_us + F.lit(limit_us))
             .select("measurement_id", "batch_id", taken_at.alias("taken_at"), "created_at",
