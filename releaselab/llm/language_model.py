@@ -242,16 +242,19 @@ def _windows(known):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
-                words, _, hashes, bounds = _network_words(part.column(0), known.value)
-                rows, keys = [], []
-                for low, high in zip(bounds, bounds[1:], strict=False):
-                    line = np.concatenate([[INPUTS], words[low:high]]).astype(np.int16)  # INPUTS: start of a text
-                    key = int(mix(hashes[low:low + 1] + np.uint64(high - low))[0])
-                    for k in range(key % SHARE, -(-(len(line) - 1) // WINDOW), SHARE):
-                        window = line[k * WINDOW:(k + 1) * WINDOW + 1]
-                        if len(window) == WINDOW + 1:
-                            rows.append(window.tobytes())
-                            keys.append((key ^ k * 0x9E3779B9) & 0x7FFFFFFF)
+                hashes, endings, bounds = tokens(part.column(0))
+                lengths = np.diff(bounds)
+                key = mix(hashes[bounds[:-1]] + lengths.astype(np.uint64))
+                first = (key % np.uint64(SHARE)).astype(np.int64)
+                counts = np.maximum(-((first - lengths // WINDOW) // SHARE), 0)
+                owner = np.repeat(np.arange(len(counts)), counts)
+                number = first[owner] + SHARE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+                at = (bounds[owner] + number * WINDOW - 1)[:, None] + np.arange(WINDOW + 1)
+                outputs = known.value.find(hashes[at])[1]
+                rows = np.where(outputs >= 0, outputs, FREQUENT + endings[at]).astype(np.int16)
+                rows[number == 0, 0] = INPUTS  # the start of a text
+                keys = (mix(key[owner] + (owner + number).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+                rows = [x.tobytes() for x in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rows, pa.binary())], ["key", "window"])
     return run
 

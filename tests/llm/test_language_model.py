@@ -83,3 +83,15 @@ def test_the_state_is_carried_over_windows(known):
 def test_tokens_end_every_text():
     hashes, _, bounds = lm.tokens(pa.array(["a b", None, "", "B"]))
     assert bounds.tolist() == [0, 3, 4, 5, 7] and hashes[1] == hashes[5] and (hashes[[2, 3, 4, 6]] == lm.END).all()
+
+
+def test_windows_are_whole_and_evenly_chosen(known):
+    class Held:
+        value = known
+    texts = pa.array([" ".join(f"x{i}" for i in range(n)) for n in (0, 5, lm.WINDOW - 1, lm.WINDOW, 5000)])
+    rows = [r for b in lm._windows(Held)([pa.RecordBatch.from_arrays([texts], ["t"])]) for r in b.column(1).to_pylist()]
+    assert {len(r) for r in rows} == {2 * (lm.WINDOW + 1)}
+    _, endings, bounds = lm.tokens(texts)
+    whole = np.concatenate([[lm.INPUTS], lm.FREQUENT + endings[bounds[-2]:]])
+    windows = {whole[k:k + lm.WINDOW + 1].astype(np.int16).tobytes() for k in range(0, len(whole), lm.WINDOW)}
+    assert abs(len(windows & set(rows)) - 5000 / lm.WINDOW / lm.SHARE) < 2
