@@ -275,11 +275,12 @@ def train_network(texts: DataFrame, known: Vocabulary) -> Network:
                 own.train(rows)
                 seen += len(rows)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([np.append(own.flat.astype(float) * seen, seen).tobytes()], pa.binary())], ["values"])
+                change = np.append((own.flat - start.value) * np.float32(seen), np.float32(seen))
+                yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()], pa.binary())], ["values"])
 
         dealt = windows.repartition(trainers, F.xxhash64("key", F.lit(turn))).sortWithinPartitions(F.xxhash64("key", F.lit(turn)))
-        total = array_sum(dealt.select("window").mapInArrow(trained, "values binary"), np.float64)
-        net = Network((total[:-1] / total[-1]).astype(np.float32))
+        total = array_sum(dealt.select("window").mapInArrow(trained, "values binary"), np.float32)
+        net = Network(net.flat + total[:-1] / total[-1])
     return net
 
 
