@@ -220,6 +220,23 @@ def monthly_polymer_endpoint(e: DataFrame) -> DataFrame:
         exact_mean(V).alias("mean_release"), F.countDistinct("batch_id").alias("batch_count"))
 
 
+def polymer_month_drift(e: DataFrame, threshold: float = 0.5, scale: int = DEFAULT_SCALE) -> DataFrame:
+    """Change of each polymer's mean 48 h release since its last month with readings; a drift beyond ``threshold`` points.
+
+    The change is taken from the exact means and rounded to 1 dp, ties to even.
+    """
+    months = e.groupBy("polymer_name", "batch_month").agg(
+        exact_mean(V).alias("mean_release"), F.sum(scaled(V, scale)).alias("s"), F.count(V).cast("decimal(38,0)").alias("n"))
+    w = Window.partitionBy("polymer_name").orderBy("batch_month")
+    months = months.withColumns({"previous_month": F.lag("batch_month").over(w), "ps": F.lag("s").over(w), "pn": F.lag("n").over(w)})
+    s, n, ps, pn = (F.col(c) for c in ("s", "n", "ps", "pn"))
+    tenths = round_quotient((s * pn - ps * n) * F.lit(10).cast("decimal(38,0)"),
+                            n * pn * F.lit(10 ** scale).cast("decimal(38,0)"), HALF_EVEN)
+    return (months.withColumn("change_48h", to_double(tenths, 1))
+            .select("polymer_name", "batch_month", "mean_release", "previous_month", "change_48h",
+                    (F.abs("change_48h") > threshold).alias("is_drift")))
+
+
 def approx_endpoint_quantiles(e: DataFrame, accuracy: int = 10000) -> DataFrame:
     """10th, 50th and 90th percentiles per polymer with bounded rank error (1/accuracy)."""
     q = F.percentile_approx(V, [0.1, 0.5, 0.9], accuracy)

@@ -272,6 +272,10 @@ def monthly_polymer_endpoint(spark, folder):
     return statistics.monthly_polymer_endpoint(_e(spark, folder))
 
 
+def polymer_month_drift(spark, folder, threshold: float = 0.5):
+    return statistics.polymer_month_drift(_e(spark, folder), threshold)
+
+
 def approx_endpoint_quantiles(spark, folder):
     return statistics.approx_endpoint_quantiles(_e(spark, folder))
 
