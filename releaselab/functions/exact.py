@@ -19,7 +19,8 @@ HALF_EVEN = "half_even"
 
 #: Decimal places kept when a double is read as an exact decimal. Inputs are
 #: recorded with at most 2 dp; 6 leaves room while keeping sums far from the
-#: 38-digit limit even over trillions of rows.
+#: 38-digit limit even over trillions of rows. A value with more decimals stops
+#: the job instead of being rounded; pass a larger scale for such data.
 DEFAULT_SCALE = 6
 
 _INT = T.DecimalType(38, 0)
@@ -29,14 +30,22 @@ def _lit_int(value: int) -> Column:
     return F.lit(value).cast(_INT)
 
 
+def exact_decimal(col: Column | str, scale: int = DEFAULT_SCALE) -> Column:
+    """The value as a decimal with ``scale`` places; an error where it has more places."""
+    c = F.col(col) if isinstance(col, str) else col
+    d = c.cast(T.DecimalType(30, scale))
+    whole = c.isNull() | (d.cast(T.DoubleType()) == c.cast(T.DoubleType()))
+    return F.when(whole, d).otherwise(
+        F.raise_error(F.concat(F.lit(f"more than {scale} decimals: "), c.cast("string"))).cast(T.DecimalType(30, scale)))
+
+
 def scaled(col: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """The value times 10**scale as an exact integer (decimal(38,0)).
 
     A double is read through its shortest decimal text, so 0.81 becomes
     exactly 810000 at scale 6.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return (c.cast(T.DecimalType(30, scale)) * _lit_int(10 ** scale)).cast(_INT)
+    return (exact_decimal(col, scale) * _lit_int(10 ** scale)).cast(_INT)
 
 
 def round_quotient(num: Column, den: Column, mode: str = HALF_UP) -> Column:
@@ -96,8 +105,7 @@ def round_sum_over_count(total_units: Column, count: Column, decimals: int = 1,
 
 def exact_mean(col: Column | str, scale: int = DEFAULT_SCALE) -> Column:
     """Aggregate: unrounded mean of the non-null values from an exact decimal sum."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(T.DecimalType(30, scale))).cast(T.DoubleType())
+    return F.avg(exact_decimal(col, scale)).cast(T.DoubleType())
 
 
 def round_value(col: Column | str, decimals: int = 1, mode: str = HALF_UP,

@@ -61,14 +61,17 @@ def score_rank(df: DataFrame, score: str, partition: list[str] | None = None,
             .drop("__ahead", *[f"__r_{c}" for c in part + [score]]))
 
 
-def order_positions(df: DataFrame, score: str, tiebreak: str, name: str = "position") -> DataFrame:
+def order_positions(df: DataFrame, score: str, tiebreak: str, name: str = "position",
+                    partition: list[str] | None = None) -> DataFrame:
     """Unshared positions 1..n by descending score (NULLs last), ties by ``tiebreak`` ascending.
 
+    With ``partition`` each of its groups is numbered on its own.
+
     Distributed form of a global row_number: the number of rows with a
     better score comes from the small table of distinct scores; within one
     score a window partitioned by the score orders the tied rows.
     """
-    ranked = score_rank(df, score, None, "__rank")
-    w = Window.partitionBy(score).orderBy(F.col(tiebreak).asc())
+    ranked = score_rank(df, score, partition, "__rank")
+    w = Window.partitionBy(*(partition or []), score).orderBy(F.col(tiebreak).asc())
     return (ranked.withColumn(name, (F.col("__rank") + F.row_number().over(w) - 1).cast("bigint"))
             .drop("__rank"))

@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 from releaselab.functions.exact import (
     HALF_EVEN, DEFAULT_SCALE, exact_mean, exact_mean_round, round_quotient, scaled, to_double,
 )
-from releaselab.functions.stats import order_positions, score_rank
+from releaselab.functions.stats import dense_positions, order_positions
+from releaselab.operators.statistics import concentration_trendline
 
 V = "cumulative_release_pct"
 GRID_HOURS = (0, 1, 2, 4, 8, 12, 24, 48)
@@ -81,6 +82,50 @@ def formulation_stats(master: DataFrame, polymers: Sequence[str] | None = None,
         F.countDistinct("batch_id").alias("valid_batches"))
 
 
+def hourly_ranking(master: DataFrame, polymers: Sequence[str] | None = None,
+                   hours: Sequence[int] = GRID_HOURS, scale: int = DEFAULT_SCALE) -> DataFrame:
+    """Formulations of the selection ranked at each hour by rounded mean release, with each polymer's best marked.
+
+    Positions are not shared: equal means go by formulation code. Of a polymer's
+    equal best means the one with more batches wins, then the smaller code.
+    """
+    hour = "time_point_hours"
+    rows = select_polymers(master, polymers).where(F.col(hour).isin([check_hour(h) for h in hours]))
+    stats = rows.groupBy(hour, "formulation_code", "polymer_name", "polymer_conc_pct", "mixing_speed_rpm").agg(
+        exact_mean_round(V, 1, HALF_EVEN, scale).alias("avg_release"),
+        F.countDistinct("batch_id").alias("valid_batches"))
+    best = stats.groupBy(hour, "polymer_name").agg(
+        F.min_by("formulation_code", F.struct((-F.col("avg_release")).alias("a"), (-F.col("valid_batches")).alias("b"),
+                                              F.col("formulation_code").alias("c"))).alias("__best"))
+    return (order_positions(stats, "avg_release", "formulation_code", "position", [hour])
+            .join(best, [hour, "polymer_name"])
+            .select(hour, "position", "formulation_code", "polymer_name", "polymer_conc_pct", "mixing_speed_rpm",
+                    "avg_release", "valid_batches", (F.col("formulation_code") == F.col("__best")).alias("is_best")))
+
+
+def hourly_trendlines(master: DataFrame, polymers: Sequence[str] | None = None,
+                      hours: Sequence[int] = GRID_HOURS) -> DataFrame:
+    """The concentration trend line of each selected polymer at each hour."""
+    rows = select_polymers(master, polymers).where(F.col("time_point_hours").isin([check_hour(h) for h in hours]))
+    return concentration_trendline(rows, ("time_point_hours", "polymer_name"))
+
+
+def polymer_comparison_chart(stats: DataFrame, e: DataFrame, order: DataFrame, margin: float = 8.0) -> DataFrame:
+    """Polymer statistics in the caller's order, unlisted polymers last by name, with axis bounds.
+
+    ``order`` has a place and a polymer_name; a name listed twice counts at its
+    first place. The bounds leave ``margin`` points around the polymer's
+    readings and stay within 0 and 100.
+    """
+    places = order.groupBy("polymer_name").agg(F.min("place").alias("place"))
+    span = e.groupBy("polymer_name").agg(
+        F.greatest(F.min(V) - margin, F.lit(0.0)).alias("axis_min"),
+        F.least(F.max(V) + margin, F.lit(100.0)).alias("axis_max"))
+    joined = stats.join(places, "polymer_name", "left").join(span, "polymer_name", "left")
+    return dense_positions(joined, [F.col("place").asc_nulls_last(), F.col("polymer_name")]).select(
+        "position", "polymer_name", "mean_release", "std_release", "cv_pct", "reading_count", "axis_min", "axis_max")
+
+
 def dashboard_kpis(master: DataFrame, summary: DataFrame, polymers: Sequence[str] | None = None,
                    hour: int = 48, scale: int = DEFAULT_SCALE) -> DataFrame:
     """Headline cards: formulations, batches, best polymer at ``hour`` and its lead over the pooled mean."""
@@ -202,5 +247,6 @@ def polymer_scorecard(performance: DataFrame, stats: DataFrame, correlations: Da
 __all__ = [
     "mean_profiles", "profile_pivot", "formulation_stats", "dashboard_kpis", "endpoint_slice",
     "monthly_batches", "study_timeline", "best_in_class", "ranking_table", "top_formulations",
-    "behaviour_disagreement", "polymer_scorecard", "score_rank",
+    "behaviour_disagreement", "polymer_scorecard", "hourly_ranking", "hourly_trendlines",
+    "polymer_comparison_chart",
 ]

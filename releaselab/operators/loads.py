@@ -151,6 +151,25 @@ def _order_struct(spec: TableSpec, tier: Column) -> Column:
                     F.col(spec.id_col).alias("id"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
 
 
+def row_order(spec: TableSpec) -> Column:
+    """The order in which a load takes a table's rows."""
+    return _order_struct(spec, F.lit(1))
+
+
+#: Values of columns that a delivery's files may leave out.
+DEFAULTS = {
+    "formulations": {"temperature_c": 25.0},
+    "batches": {"is_valid": 1},
+    "release_profiles": {"ph_value": 6.8},
+}
+
+
+def fill_omitted_columns(delivery: DataFrame, spec: TableSpec) -> DataFrame:
+    """The delivery with each column that its files lack set to the default; nulls that were sent stay."""
+    missing = {c: F.lit(v) for c, v in DEFAULTS.get(spec.name, {}).items() if c not in delivery.columns}
+    return delivery.withColumns(missing).select(*spec.columns)
+
+
 def resolve_first_kept(spark: SparkSession, candidates: DataFrame, spec: TableSpec,
                        stored: DataFrame | None = None) -> DataFrame:
     """Mark each candidate row kept or conflict under insert-or-ignore.

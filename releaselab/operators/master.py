@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from releaselab.functions.exact import (
     HALF_EVEN, DEFAULT_SCALE, exact_mean, round_quotient, round_sum_over_count, scaled, to_double,
@@ -130,6 +131,22 @@ def master_analytical(clean_readings: DataFrame, dimension: DataFrame) -> DataFr
     return r.join(dimension, "batch_id").select(*MASTER_COLUMNS)
 
 
+def master_preview(readings: DataFrame, dimension: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` master rows in load order (load time, then reading id), numbered from 1.
+
+    The first readings are found before the other columns join them, as a
+    bounded top-n.
+    """
+    order = ("created_at", "measurement_id")
+    first = (readings.select(*order, "batch_id", "time_point_hours", "cumulative_release_pct")
+             .join(dimension.select("batch_id"), "batch_id", "left_semi").orderBy(*order).limit(n))
+    return (first.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+            .join(dimension, "batch_id")
+            .select("position", "batch_code", "formulation_code", "polymer_name", "polymer_conc_pct",
+                    F.col("time_point_hours").cast("bigint").alias("time_point_hours"),
+                    "cumulative_release_pct", "burst_ratio", "release_behaviour"))
+
+
 def batch_level(dimension: DataFrame, clean_readings: DataFrame) -> DataFrame:
     """One row per valid batch that has readings, with batch-level master columns."""
     measured = clean_readings.select("batch_id").distinct()

@@ -346,60 +346,78 @@ def fit_release_kinetics(vm: DataFrame, min_points: int = 3) -> DataFrame:
 
 # -- bootstrap band -------------------------------------------------------------------------------
 
-_POISSON1_CDF = (0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-                 0.9963401531726563, 0.9994058151824183, 0.9999167588507836, 0.9999898508495488,
-                 0.9999989709908996, 0.9999999083579998, 0.9999999927228884, 0.9999999994822008)
+REPLICATE_SETS = 10  # the band averages the quantiles of this many sets of replicates
+_SLICES = 8          # tasks that share one polymer's readings
+_SUMS = ("sw", "swx", "swy", "swxx", "swxy")
+_SUM_SCHEMA = "polymer_name string, slice int, " + ", ".join(f"{s} array<double>" for s in _SUMS)
+_BAND_SCHEMA = "polymer_name string, polymer_conc_pct double, lower double, upper double"
 
 
-def poisson1_weight(uniform) -> F.Column:
-    """Poisson(1) draw from a uniform in [0, 1) by inverting the CDF (exact to 1e-9)."""
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in range(len(_POISSON1_CDF) - 1, -1, -1):
-        expr = F.when(uniform < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr
+def _weighted_sums(seed: int, replicates: int):
+    """Adds up one slice's least-squares sums for every replicate.
+
+    n equal readings with independent Poisson(1) weights weigh Poisson(n)
+    together, so each distinct reading takes one draw per replicate.
+    """
+    def sums(key, cells: pd.DataFrame) -> pd.DataFrame:
+        totals = np.zeros((len(_SUMS), replicates))
+        for x, y, n, h in cells.sort_values(["x", "y"])[["x", "y", "n", "h"]].itertuples(index=False):
+            w = np.random.default_rng([seed, int(h) & (2 ** 64 - 1)]).poisson(n, replicates)
+            for total, factor in zip(totals, (1.0, x, y, x * x, x * y)):
+                total += w * factor
+        return pd.DataFrame([(*key, *totals.tolist())], columns=["polymer_name", "slice", *_SUMS])
+    return sums
+
+
+def _band(level: float, sets: int):
+    """Fits a line per replicate and takes the quantiles of its values at each concentration."""
+    def bounds(key, slices: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
+        if slices.empty:
+            return pd.DataFrame({"polymer_name": [], "polymer_conc_pct": [], "lower": [], "upper": []})
+        slices = slices.sort_values("slice")
+        sw, swx, swy, swxx, swxy = (np.stack(slices[c].to_list()).sum(axis=0) for c in _SUMS)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sxx = swxx - swx * swx / sw
+            slope = (swxy - swx * swy / sw) / sxx
+            start = (swy - slope * swx) / sw
+        fits = np.arange(sw.size) % sets
+        usable = (sw > 0) & (sxx > 1e-9 * np.maximum(swxx, 1.0))
+        tails = [(1 - level) / 2, (1 + level) / 2]
+        rows = []
+        for conc in np.sort(levels["polymer_conc_pct"].to_numpy()):
+            value = start + slope * conc
+            found = [np.quantile(value[usable & (fits == i)], tails) for i in range(sets) if (usable & (fits == i)).any()]
+            rows.append((key[0], conc, *(np.mean(found, axis=0) if found else (np.nan, np.nan))))
+        return pd.DataFrame(rows, columns=["polymer_name", "polymer_conc_pct", "lower", "upper"])
+    return bounds
 
 
 def trendline_confidence_band(e: DataFrame, level: float = 0.95, replicates: int = 1000,
                               seed: int = 7) -> DataFrame:
     """Seeded Poisson-bootstrap band around each polymer's concentration trend line.
 
-    Each reading gets an independent Poisson(1) weight per replicate from a
-    hash of (measurement key, replicate, seed); weighted least-squares sums
-    are aggregated per (polymer, replicate), so no row is copied to the
-    driver and the work grows linearly with readings x replicates.
+    Each replicate weights every reading by an independent Poisson(1) count and
+    refits the line. Equal readings are counted first; releases are recorded with
+    2 decimals, so the work stops growing once most values occur. The bounds are
+    means over REPLICATE_SETS sets of ``replicates`` replicates each, which keeps
+    the sampling error of the tail quantiles near 1% of the band's half-width.
     """
-    x, y = F.col("polymer_conc_pct"), F.col("cumulative_release_pct")
-    base = e.where(F.col("polymer_name").isNotNull() & x.isNotNull() & y.isNotNull())
-    levels = base.groupBy("polymer_name").agg(F.countDistinct("polymer_conc_pct").alias("__lv"))
-    base = base.join(levels.where(F.col("__lv") >= 3).select("polymer_name"), "polymer_name", "left_semi")
-    # Row identity for the weights: batch, hour and a per-row occurrence index.
-    occ = F.row_number().over(Window.partitionBy("batch_id", "time_point_hours", "polymer_name")
-                              .orderBy("cumulative_release_pct", "polymer_conc_pct"))
-    rows = base.select("polymer_name", "batch_id", "time_point_hours", x.alias("x"), y.alias("y"),
-                       occ.alias("__occ"))
-    rep = rows.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    u = (F.abs(F.xxhash64("batch_id", "time_point_hours", "__occ", "rep", F.lit(seed)) % F.lit(1 << 53))
-         .cast("double") / F.lit(float(1 << 53)))
-    w = poisson1_weight(u).cast("double")
-    sums = rep.withColumn("w", w).where(F.col("w") > 0).groupBy("polymer_name", "rep").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("swx"),
-        F.sum(F.col("w") * F.col("y")).alias("swy"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
-        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"))
-    sxx = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
-    sxy = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
-    fits = sums.where(sxx > 1e-12).select(
-        "polymer_name", "rep", (sxy / sxx).alias("b"),
-        (F.col("swy") / F.col("sw") - (sxy / sxx) * F.col("swx") / F.col("sw")).alias("a"))
-    concs = base.select("polymer_name", "polymer_conc_pct").distinct()
-    lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
-    band = (fits.join(concs, "polymer_name")
-            .withColumn("fit", F.col("a") + F.col("b") * F.col("polymer_conc_pct"))
-            .groupBy("polymer_name", "polymer_conc_pct")
-            .agg(F.percentile("fit", F.array(F.lit(lo_q), F.lit(hi_q))).alias("__q")))
+    x, y = "polymer_conc_pct", "cumulative_release_pct"
+    base = e.where(F.col("polymer_name").isNotNull() & F.col(x).isNotNull() & F.col(y).isNotNull())
     line = base.groupBy("polymer_name").agg(
-        F.regr_slope("cumulative_release_pct", "polymer_conc_pct").alias("__b"),
-        F.regr_intercept("cumulative_release_pct", "polymer_conc_pct").alias("__a"))
-    return (band.join(line, "polymer_name")
-            .select("polymer_name", "polymer_conc_pct",
-                    (F.col("__a") + F.col("__b") * F.col("polymer_conc_pct")).alias("fitted"),
-                    F.col("__q")[0].alias("lower"), F.col("__q")[1].alias("upper")))
+        F.countDistinct(x).alias("__levels"), F.regr_slope(y, x).alias("__b"),
+        F.regr_intercept(y, x).alias("__a")).where(F.col("__levels") >= 3)
+    h = F.xxhash64("polymer_name", "x", "y")
+    cells = (base.groupBy("polymer_name", F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("n"))
+             .join(line.select("polymer_name"), "polymer_name", "left_semi")
+             .withColumn("h", h).withColumn("slice", F.pmod("h", F.lit(_SLICES)).cast("int")))
+    # Few rows but much arithmetic: an explicit partition count, which adaptive
+    # execution does not merge, keeps the slices on separate cores.
+    slots = e.sparkSession.sparkContext.defaultParallelism * 2
+    sums = (cells.repartition(slots, "polymer_name", "slice").groupBy("polymer_name", "slice")
+            .applyInPandas(_weighted_sums(seed, replicates * REPLICATE_SETS), _SUM_SCHEMA))
+    levels = base.select("polymer_name", x).distinct().join(line.select("polymer_name"), "polymer_name", "left_semi")
+    band = (sums.groupBy("polymer_name").cogroup(levels.groupBy("polymer_name"))
+            .applyInPandas(_band(level, REPLICATE_SETS), _BAND_SCHEMA))
+    return band.join(line, "polymer_name").select(
+        "polymer_name", x, (F.col("__a") + F.col("__b") * F.col(x)).alias("fitted"), "lower", "upper")

@@ -150,10 +150,13 @@ def correlation_pairs(spark, matrix: DataFrame, pairs=DEFAULT_PAIRS) -> DataFram
             .select("col_a", "col_b", "r"))
 
 
-def concentration_trendline(e: DataFrame) -> DataFrame:
-    """Per polymer with at least two concentrations: least-squares line of release on concentration."""
+def concentration_trendline(e: DataFrame, by: tuple[str, ...] = ("polymer_name",)) -> DataFrame:
+    """Per polymer with at least two concentrations: least-squares line of release on concentration.
+
+    ``by`` names the grouping columns, for example the hour as well as the polymer.
+    """
     g = e.where(F.col("polymer_name").isNotNull() & F.col(C).isNotNull() & F.col(V).isNotNull()).groupBy(
-        "polymer_name").agg(
+        *by).agg(
         F.countDistinct(C).alias("__levels"),
         F.regr_sxy(V, C).alias("__sxy"), F.regr_sxx(V, C).alias("__sxx"),
         F.regr_avgx(V, C).alias("__mx"), F.regr_avgy(V, C).alias("__my"),
@@ -162,7 +165,7 @@ def concentration_trendline(e: DataFrame) -> DataFrame:
     out = g.where(F.col("__levels") >= 2).withColumn("slope", slope).withColumn(
         "intercept", F.col("__my") - F.col("slope") * F.col("__mx"))
     return out.select(
-        "polymer_name", "slope", "intercept", "min_conc", "max_conc",
+        *by, "slope", "intercept", "min_conc", "max_conc",
         (F.col("intercept") + F.col("slope") * F.col("min_conc")).alias("fitted_at_min"),
         (F.col("intercept") + F.col("slope") * F.col("max_conc")).alias("fitted_at_max"))
 

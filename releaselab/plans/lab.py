@@ -19,17 +19,23 @@ from releaselab.operators import clean as clean_ops
 from releaselab.operators import master as master_ops
 from releaselab.operators.loads import ACCEPTED, SPECS, LoadResult, load_table
 from releaselab.session import new_run_dir
-from releaselab.sources.raw import BASE_TABLES, read_raw
+from releaselab.sources.csv_io import MASTER_SCHEMA
+from releaselab.sources.raw import BASE_TABLES, folder_stamp, read_raw
 
-_CACHE: dict[tuple[str, str], "Lab"] = {}
+_CACHE: dict[tuple[str, str], tuple[tuple, "Lab"]] = {}
 _LOCK = threading.Lock()
 
 
 class Lab:
-    """Derived tables of one folder of raw tables, built once per session."""
+    """Derived tables of one folder of raw tables, built once per session and state of its files.
 
-    def __init__(self, spark: SparkSession, folder: str, store_dir: str | None = None):
+    ``tables`` gives incoming rows by table name in place of the folder's files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str = "", store_dir: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
+        self.tables = tables or {}
         self.folder = folder.rstrip("/")
         self.store_dir = store_dir or new_run_dir(spark, "lab")
         self._reports: dict[str, DataFrame] = {}
@@ -38,16 +44,19 @@ class Lab:
     # -- construction -------------------------------------------------------------
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Lab":
-        """The session's Lab for ``folder`` (loads run at most once per session)."""
+        """The session's Lab for ``folder``; loads run again only once the folder's files have changed."""
         key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+        stamp = folder_stamp(spark, folder)
         with _LOCK:
-            lab = _CACHE.get(key)
-            if lab is None or lab.spark is not spark:
+            known, lab = _CACHE.get(key, (None, None))
+            if lab is None or lab.spark is not spark or known != stamp:
                 lab = cls(spark, folder)
-                _CACHE[key] = lab
+                _CACHE[key] = (stamp, lab)
             return lab
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return read_raw(self.spark, self.folder, name)
 
     # -- loads ----------------------------------------------------------------------
@@ -105,25 +114,43 @@ class Lab:
             self.batch_sums()))
 
     def master(self) -> DataFrame:
-        return self._memo("master", lambda: master_ops.master_analytical(
-            self.clean_readings(), self.dimension()))
+        """The stored master table, partitioned by hour, so a job on one hour reads that hour only."""
+        def build():
+            path = f"{self.store_dir}/master"
+            rows = master_ops.master_analytical(self.clean_readings(), self.dimension())
+            # Rebalancing gathers each hour into few files and splits the large hours.
+            rows.hint("rebalance", "time_point_hours").write.partitionBy("time_point_hours").parquet(path)
+            # The schema keeps the hour partition column a bigint (inference would make it int).
+            return self.spark.read.schema(MASTER_SCHEMA).parquet(path).select(*master_ops.MASTER_COLUMNS)
+        return self._memo("master", build)
 
     def endpoint(self, hour: int = 48) -> DataFrame:
         return master_ops.endpoint_rows(self.master(), hour)
 
+    def stored_conditions(self) -> DataFrame:
+        """Every stored reading with its medium, its batch's validity and its recipe's temperature."""
+        return (self.accepted("release_profiles").select("measurement_id", "ph_value", "batch_id")
+                .join(self.accepted("batches").select("batch_id", "is_valid", "formulation_id"), "batch_id")
+                .join(self.accepted("formulations").select("formulation_id", "temperature_c"), "formulation_id")
+                .select("measurement_id", "ph_value", "batch_id", "is_valid", "formulation_id", "temperature_c"))
+
     def batch_level(self) -> DataFrame:
         return self._memo("batch_level", lambda: master_ops.batch_level(
             self.dimension(), self.clean_readings()))
 
     def summary(self) -> DataFrame:
-        return self._memo("summary", lambda: master_ops.formulation_summary(
-            self.dimension(), self.clean_readings()))
+        """The stored formulation summary."""
+        def build():
+            path = f"{self.store_dir}/summary"
+            master_ops.formulation_summary(self.dimension(), self.clean_readings()).write.parquet(path)
+            return self.spark.read.parquet(path)
+        return self._memo("summary", build)
 
     def burst(self) -> DataFrame:
         """Per valid batch with readings: r1h, r48h and burst ratio."""
         def build():
-            readings = self.clean_readings().join(
-                self.dimension().select("batch_id"), "batch_id", "left_semi")
+            # Summed before the join, so a densely probed batch joins as one row.
+            sums = master_ops.batch_release_sums(self.clean_readings(), prefilter=False)
             return master_ops.batch_burst_ratio(
-                master_ops.batch_release_sums(readings, prefilter=False))
+                sums.join(self.dimension().select("batch_id"), "batch_id", "left_semi"))
         return self._memo("burst", build)

@@ -8,12 +8,13 @@ validated loads run once and every report reads the written load results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from releaselab.operators import audit, dashboard, reports, series, statistics
+from releaselab.operators import audit, comparison, dashboard, reports, series, statistics
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
 from releaselab.session import new_run_dir
-from releaselab.sources.csv_io import MASTER_SCHEMA, read_master_csv, write_csv
+from releaselab.sources.csv_io import read_master_csv, write_csv
 from releaselab.sources.raw import BASE_TABLES
 
 
@@ -52,6 +53,11 @@ def load_quality_summary(spark, folder):
     return audit.load_quality_summary({n: lab.report(n) for n in BASE_TABLES})
 
 
+def batch_correction_impact(spark, folder):
+    lab = _lab(spark, folder)
+    return comparison.batch_correction_impact(lab.report("batches"), lab.accepted("release_profiles"))
+
+
 def constraint_violations(spark, folder):
     return audit.constraint_violations(_raw_tables(_lab(spark, folder)))
 
@@ -118,20 +124,24 @@ def valid_measurements(spark, folder):
 
 
 def master_analytical(spark, folder, output: str | None = None):
-    """Build the master table, write it (partitioned by hour) and return the written table."""
+    """The stored master table, which the statistics and panels read; ``output`` names a new folder for a copy."""
+    master = _lab(spark, folder).master()
+    if output:
+        master.hint("rebalance", "time_point_hours").write.partitionBy("time_point_hours").parquet(output)
+    return master
+
+
+def master_preview(spark, folder, n: int = 5):
     lab = _lab(spark, folder)
-    path = output or new_run_dir(spark, "master_analytical")
-    lab.master().write.mode("overwrite").partitionBy("time_point_hours").parquet(path)
-    # The schema keeps the hour partition column a bigint (inference would make it int).
-    return spark.read.schema(MASTER_SCHEMA).parquet(path).select(*master_ops.MASTER_COLUMNS)
+    return master_ops.master_preview(lab.accepted("release_profiles"), lab.dimension(), n)
 
 
 def formulation_summary(spark, folder, output: str | None = None):
-    """Build the formulation summary, write it and return the written table."""
-    lab = _lab(spark, folder)
-    path = output or new_run_dir(spark, "formulation_summary")
-    lab.summary().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The stored formulation summary; ``output`` names a new folder for a copy."""
+    summary = _lab(spark, folder).summary()
+    if output:
+        summary.write.parquet(output)
+    return summary
 
 
 def batch_burst_ratio(spark, folder):
@@ -325,6 +335,38 @@ def endpoint_slice(spark, folder, polymers=None, hour: int = 48):
     return dashboard.endpoint_slice(_lab(spark, folder).master(), polymers, hour)
 
 
+def hourly_ranking(spark, folder, polymers=None, hours=dashboard.GRID_HOURS):
+    return dashboard.hourly_ranking(_lab(spark, folder).master(), polymers, hours)
+
+
+def hourly_trendlines(spark, folder, polymers=None, hours=dashboard.GRID_HOURS):
+    return dashboard.hourly_trendlines(_lab(spark, folder).master(), polymers, hours)
+
+
+def polymer_comparison_chart(spark, folder, polymers=None):
+    """Polymers in the order of ``polymers``; by default those with ids 2, 3, 1 and 4 come first."""
+    if polymers is None:
+        ids = F.array(*[F.lit(i) for i in (2, 3, 1, 4)])
+        place = F.array_position(ids, F.col("polymer_id").cast("int"))
+        order = _lab(spark, folder).accepted("polymers").select("polymer_name", place.alias("place")).where("place > 0")
+    else:
+        order = spark.createDataFrame(list(enumerate(polymers, start=1)), "place bigint, polymer_name string").select(
+            "polymer_name", "place")
+    return dashboard.polymer_comparison_chart(polymer_statistics(spark, folder), _e(spark, folder), order)
+
+
+def profile_similarity(spark, folder, control: str | None = None):
+    """Release curves against the ``control`` formulation's (default: the formulation with id 1)."""
+    lab = _lab(spark, folder)
+    chosen = F.col("formulation_id") == 1 if control is None else F.col("formulation_code") == control
+    return comparison.profile_similarity(
+        lab.valid_measurements(), lab.accepted("formulations").where(chosen).select("formulation_code"))
+
+
+def early_endpoint_forecast(spark, folder):
+    return comparison.early_endpoint_forecast(_lab(spark, folder).master())
+
+
 def monthly_batches(spark, folder):
     return dashboard.monthly_batches(_lab(spark, folder).batch_level())
 

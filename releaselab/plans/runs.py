@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releaselab.operators import dashboard
 from releaselab.operators.loads import ACCEPTED, CONFLICT, INVALID, ORPHAN
 from releaselab.plans import queries as q
 from releaselab.plans.lab import Lab
@@ -31,7 +32,7 @@ def run_steps(spark: SparkSession, run_name: str, steps: Sequence[Step],
     logs = []
     for number, (name, build) in enumerate(steps, start=1):
         path = f"{root}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         logs.append(spark.read.parquet(path)
                     .agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(number).alias("step_no"), F.lit(name).alias("step"),
@@ -96,17 +97,26 @@ def eda_chart_data(spark: SparkSession, folder: str, output: str | None = None)
 
 def dashboard_refresh(spark: SparkSession, folder: str, polymers: Sequence[str] | None = None,
                       hour: int = 48, output: str | None = None) -> DataFrame:
-    """Recompute every dashboard panel for one polymer selection (None = all) and one hour."""
+    """Recompute every dashboard panel for one polymer selection (None = all) and one hour.
+
+    Panels over all hours or over batches follow the selection alone.
+    """
+    lab = Lab.of(spark, folder)
+    master = dashboard.select_polymers(lab.master(), polymers)
+    batches = dashboard.select_polymers(lab.batch_level(), polymers)
+    ranking = dashboard.hourly_ranking(master, None, [hour])
     steps: list[Step] = [
         ("dashboard_kpis", lambda: q.dashboard_kpis(spark, folder, polymers, hour)),
         ("profile_pivot", lambda: q.profile_pivot(spark, folder, polymers)),
-        ("mean_profiles", lambda: q.mean_profiles(spark, folder)),
+        ("mean_profiles", lambda: dashboard.mean_profiles(master)),
         ("formulation_stats", lambda: q.formulation_stats(spark, folder, polymers, hour)),
         ("endpoint_slice", lambda: q.endpoint_slice(spark, folder, polymers, hour)),
-        ("ranking_table", lambda: q.ranking_table(spark, folder)),
-        ("top_formulations", lambda: q.top_formulations(spark, folder)),
-        ("study_timeline", lambda: q.study_timeline(spark, folder)),
-        ("monthly_batches", lambda: q.monthly_batches(spark, folder)),
-        ("behaviour_disagreement", lambda: q.behaviour_disagreement(spark, folder)),
+        ("ranking_table", lambda: ranking),
+        ("top_formulations", lambda: ranking.where(F.col("position") <= 5)),
+        ("best_in_class", lambda: ranking.where("is_best")),
+        ("trendlines", lambda: dashboard.hourly_trendlines(master, None, [hour])),
+        ("study_timeline", lambda: dashboard.study_timeline(batches, dashboard.monthly_batches(batches))),
+        ("monthly_batches", lambda: dashboard.monthly_batches(batches)),
+        ("behaviour_disagreement", lambda: dashboard.behaviour_disagreement(batches, lab.summary())),
     ]
     return run_steps(spark, "dashboard_refresh", steps, output)

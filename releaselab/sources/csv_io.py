@@ -33,8 +33,8 @@ MASTER_SCHEMA = T.StructType([T.StructField(c, _SPARK_TYPES[MASTER_TYPES[c]]) fo
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV parts into the folder ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as headed CSV parts into the new folder ``path``."""
+    df.write.options(**_OPTIONS).csv(path)
 
 
 # The reader reports a quoted empty field as this marker (a NUL character,

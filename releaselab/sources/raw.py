@@ -79,6 +79,20 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def folder_stamp(spark: SparkSession, folder: str) -> tuple:
+    """Size, file count and change time of each raw table; it changes when files arrive, go or change."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for name in RAW_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            held = fs.getContentSummary(path)
+            stamps.append((name, held.getLength(), held.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(stamps)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet at ``path`` read as a file stream with an explicit schema.

@@ -82,8 +82,8 @@ def test_kinetics_fit_is_near_the_least_squares_minimum(spark, scale):
 
 def test_bootstrap_band_brackets_the_exact_trend_line(spark):
     folder = data_dir("sf0.001")
-    band = queries.trendline_confidence_band(spark, folder, replicates=400).toPandas()
-    again = queries.trendline_confidence_band(spark, folder, replicates=400).toPandas()
+    band = queries.trendline_confidence_band(spark, folder).toPandas()
+    again = queries.trendline_confidence_band(spark, folder).toPandas()
     ok, why = same_rows(band, again, rtol=0, atol=0)
     assert ok, f"same seed gave another band: {why}"
     line = queries.concentration_trendline(spark, folder).toPandas().set_index("polymer_name")
