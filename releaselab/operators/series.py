@@ -359,7 +359,7 @@ def _weighted_sums(seed: int, replicates: int):
     n equal readings with independent Poisson(1) weights weigh Poisson(n)
     together, so each distinct reading takes one draw per replicate.
     """
-    def sums(key, cells: pd.DataFrame) -> pd.DataFrame:
+    def sums(key, cells):
         totals = np.zeros((len(_SUMS), replicates))
         for x, y, n, h in cells.sort_values(["x", "y"])[["x", "y", "n", "h"]].itertuples(index=False):
             w = np.random.default_rng([seed, int(h) & (2 ** 64 - 1)]).poisson(n, replicates)
@@ -371,7 +371,7 @@ def _weighted_sums(seed: int, replicates: int):
 
 def _band(level: float, sets: int):
     """Fits a line per replicate and takes the quantiles of its values at each concentration."""
-    def bounds(key, slices: pd.DataFrame, levels: pd.DataFrame) -> pd.DataFrame:
+    def bounds(key, slices, levels):
         if slices.empty:
             return pd.DataFrame({"polymer_name": [], "polymer_conc_pct": [], "lower": [], "upper": []})
         slices = slices.sort_values("slice")

@@ -94,23 +94,21 @@ def test_bootstrap_band_brackets_the_exact_trend_line(spark):
     for name, g in band.groupby("polymer_name"):
         fitted = line.loc[name, "intercept"] + line.loc[name, "slope"] * g["polymer_conc_pct"]
         assert np.allclose(g["fitted"], fitted, rtol=1e-9, atol=1e-9)
-        assert (g["lower"] <= g["fitted"] + 1e-9).all() and (g["fitted"] <= g["upper"] + 1e-9).all()
-        # Plain resampling bootstrap in numpy with more replicates, as an independent estimate.
+        # Weighted refits in numpy with many more replicates, as an independent estimate.
         pts = e[e["polymer_name"] == name]
         x, y = pts["polymer_conc_pct"].to_numpy(float), pts["cumulative_release_pct"].to_numpy(float)
         fits = []
-        for _ in range(2000):
-            i = rng.integers(0, len(x), len(x))
-            if np.ptp(x[i]) > 0:
-                b, a = np.polyfit(x[i], y[i], 1)
-                fits.append((a, b))
-        fits = np.array(fits)
+        for _ in range(20):
+            w = rng.poisson(1.0, (3000, len(x))).astype(float)
+            w = w[[np.ptp(x[r > 0]) > 0 if (r > 0).any() else False for r in w]]
+            mx, my = w @ x / w.sum(axis=1), w @ y / w.sum(axis=1)
+            slope = (w @ (x * y) / w.sum(axis=1) - mx * my) / (w @ (x * x) / w.sum(axis=1) - mx * mx)
+            fits.append(np.column_stack([my - slope * mx, slope]))
+        fits = np.concatenate(fits)
         for row in g.to_dict("records"):
-            vals = fits[:, 0] + fits[:, 1] * row["polymer_conc_pct"]
-            lo, hi = np.quantile(vals, [0.025, 0.975])
-            half = max(hi - row["fitted"], row["fitted"] - lo)
-            assert abs(row["lower"] - lo) <= 0.25 * half + 0.05, (name, row, lo)
-            assert abs(row["upper"] - hi) <= 0.25 * half + 0.05, (name, row, hi)
+            exact = np.quantile(fits[:, 0] + fits[:, 1] * row["polymer_conc_pct"], [0.025, 0.975])
+            for got, bound in zip((row["lower"], row["upper"]), exact):
+                assert abs(got - bound) <= 0.1 * abs(bound - row["fitted"]) + 0.01, (name, row, bound)
 
 
 def _text(v):
