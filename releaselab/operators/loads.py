@@ -35,9 +35,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from releaselab.functions.labels import parse_iso_date
-from releaselab.session import checkpoint_dir
+from releaselab.session import checkpoint_dir, new_run_dir
 
 ACCEPTED, INVALID, CONFLICT, ORPHAN = "accepted", "invalid", "conflict", "orphan"
 
@@ -326,29 +327,52 @@ class OrphanRowsError(RuntimeError):
     """A load met rows whose parent is not stored; nothing was stored."""
 
 
-def store_load(result: LoadResult, table_path: str, quarantine_path: str,
+def _stored_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The table at ``path``, without rows where nothing is stored there yet."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def store_load(spark: SparkSession, delivery: DataFrame, spec: TableSpec, database: str,
                fail_on_orphans: bool = True) -> dict[str, int]:
-    """Write a load: quarantine every rejected row, append accepted rows.
+    """Load a delivery into the lasting table ``database``/<name>; returns new rows by status.
 
-    The accepted rows are appended only when no row is an orphan; otherwise
-    nothing is stored and :class:`OrphanRowsError` is raised. Pass the current
-    contents of ``table_path`` as ``stored`` to :func:`load_table` so a rerun
-    or a restart finds every earlier row already stored and appends nothing.
+    Rejected rows go to ``database``/quarantine/<name> with status and reason.
+    With ``fail_on_orphans`` a row whose parent isn't stored stops the load:
+    no row is stored and :class:`OrphanRowsError` is raised. Without it such
+    rows wait in the quarantine until they are delivered again.
+
+    Nothing stored is changed or removed. Rows already stored, or rejected by
+    a finished load, are passed over, so loading a delivery again after it
+    ended or was stopped adds only what is missing.
     """
-    report = result.report.persist()
-    try:
-        counts = {r["status"]: r["n"] for r in
-                  report.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        (report.where(F.col("status") != ACCEPTED)
-         .write.mode("overwrite").parquet(quarantine_path))
-        if fail_on_orphans and counts.get(ORPHAN, 0) > 0:
-            raise OrphanRowsError(
-                f"{result.spec.name}: {counts[ORPHAN]} rows reference a missing "
-                f"{result.spec.parent[1] if result.spec.parent else 'parent'}; nothing stored")
-        result.accepted.write.mode("append").parquet(table_path)
-        return counts
-    finally:
-        report.unpersist()
+    table, quarantine = f"{database}/{spec.name}", f"{database}/quarantine/{spec.name}"
+    rows = delivery.select(*spec.columns)
+    stored = _stored_table(spark, table, rows.schema)
+    held_schema = T.StructType(rows.schema.fields + [
+        T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
+        T.StructField("finished", T.BooleanType())])
+    held = _stored_table(spark, quarantine, held_schema)
+    judged = held.where(F.col("finished") & (F.col("status") != ORPHAN)).select(*spec.columns)
+    parents = None
+    if spec.parent is not None:
+        parent = SPECS[spec.parent[1]]
+        parents = _stored_table(spark, f"{database}/{parent.name}", f"{parent.id_col} bigint")
+
+    # The report is written once: storing and counting must see the same rows.
+    path = new_run_dir(spark, f"load-{spec.name}")
+    load_table(spark, rows.subtract(stored).subtract(judged), spec, parents, stored).report.write.parquet(path)
+    report = spark.read.schema(T.StructType(held_schema.fields[:-1])).parquet(path)
+    counts = {r["status"]: r["n"] for r in report.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stopped = fail_on_orphans and counts.get(ORPHAN, 0) > 0
+    (report.where(F.col("status") != ACCEPTED).withColumn("finished", F.lit(not stopped))
+     .subtract(held).write.mode("append").parquet(quarantine))
+    if stopped:
+        raise OrphanRowsError(f"{spec.name}: {counts[ORPHAN]} rows reference missing {spec.parent[1]}; nothing stored")
+    report.where(F.col("status") == ACCEPTED).select(*spec.columns).write.mode("append").parquet(table)
+    return counts
 
 
 def merge_delivery(spark: SparkSession, stored: DataFrame, delivery: DataFrame,

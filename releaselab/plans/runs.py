@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releaselab.operators import dashboard
-from releaselab.operators.loads import ACCEPTED, CONFLICT, INVALID, ORPHAN
+from releaselab.operators.loads import ACCEPTED, CONFLICT, INVALID, ORPHAN, SPECS, store_load
 from releaselab.plans import queries as q
 from releaselab.plans.lab import Lab
 from releaselab.session import new_run_dir
-from releaselab.sources.raw import BASE_TABLES
+from releaselab.sources.raw import BASE_TABLES, read_raw
 
 Step = tuple[str, Callable[[], DataFrame]]
 
@@ -64,6 +64,17 @@ def database_build(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def store_database(spark: SparkSession, folder: str, database: str,
+                   fail_on_orphans: bool = True) -> dict[str, dict[str, int]]:
+    """Load a folder of raw tables into the lasting tables under ``database``, parents first.
+
+    Returns the number of new rows by table and status. See
+    :func:`~releaselab.operators.loads.store_load` for orphans and repeated loads.
+    """
+    return {name: store_load(spark, read_raw(spark, folder, name), SPECS[name], database, fail_on_orphans)
+            for name in BASE_TABLES}
+
+
 def sql_report_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The four analytical reports on the stored tables, then their follow-up analyses."""
     steps = [(name, lambda name=name: getattr(q, name)(spark, folder)) for name in (
