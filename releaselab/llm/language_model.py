@@ -6,10 +6,10 @@ Output is factored: first the class of the next word, then the word within it,
 by a softmax for frequent words and by corpus counts for the rest. So every word
 of the corpus has its own probability, and each class leaves some for unseen words.
 
-Training cuts texts into windows and backpropagates within them. Windows are dealt
-to trainers that each start from the same weights and whose results are averaged,
-round by round. Scoring reads texts of any length from start to end: the state is
-carried on from window to window.
+Training cuts texts into windows and backpropagates within them. Every window trains
+the network once, in one of a few rounds. In a round, windows are dealt to trainers
+that each start from the same weights and whose results are averaged. Scoring reads
+texts of any length from start to end: the state is carried on from window to window.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,7 @@ AT_HAND = 1 << 16
 CLASSES = FREQUENT // GROUP + ENDINGS
 INPUTS = FREQUENT + ENDINGS
 STATE, WINDOW, LANES = 32, 24, 128
-#: One in SHARE windows trains the network, chosen evenly over each text.
-SHARE = 8
+#: Rounds that share out all windows, evenly over each text.
 ROUNDS, RATE = 3, 4e-3
 #: Windows of one trainer in a round.
 TRAINER = 40_000
@@ -119,6 +119,14 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       np.maximum(classes, 0) + SMOOTHING, output_counts, words, distinct)
 
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities of each row, in place."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
@@ -191,14 +199,14 @@ class Network:
         every, scale = np.arange(len(targets)), np.float32(1 / len(targets))
         frequent = targets < FREQUENT
         classes = np.where(frequent, targets // GROUP, targets - FREQUENT + FREQUENT // GROUP)
-        d = np.exp(self.log_class(states))
+        d = _softmax(states @ self.to_class + self.class_bias)
         d[every, classes] -= 1
         d *= scale
         out.to_class[:], out.class_bias[:] = states.T @ d, d.sum(0)
         back = d @ self.to_class.T
         for group in np.unique(classes[frequent]):
             own, part = np.flatnonzero(classes == group), slice(group * GROUP, (group + 1) * GROUP)
-            d = np.exp(self.log_word(states[own], group))
+            d = _softmax(states[own] @ self.to_word[part].T + self.word_bias[part])
             d[np.arange(len(own)), targets[own] % GROUP] -= 1
             d *= scale
             out.to_word[part], out.word_bias[part] = d.T @ states[own], d.sum(0)
@@ -211,11 +219,11 @@ class Network:
             d_new = d * update * (1 - new * new)
             d_reset = d_new @ self.candidate.T
             d_gates = np.hstack([d * (new - before) * update * (1 - update), d_reset * before * reset * (1 - reset)])
-            out.candidate += (reset * before).T @ d_new
-            out.gates += before.T @ d_gates
-            given[t] = np.hstack([d_gates, d_new])
+            given[t, :, :2 * STATE], given[t, :, 2 * STATE:] = d_gates, d_new
             carried = d * (1 - update) + d_reset * reset + d_gates @ self.gates.T
         words, given = words[:, :-1].T.ravel(), given.reshape(-1, 3 * STATE)
+        before, reset = (np.concatenate([p[i] for p in passed]) for i in (0, 2))
+        out.gates[:], out.candidate[:] = before.T @ given[:, :2 * STATE], (reset * before).T @ given[:, 2 * STATE:]
         order = np.argsort(words, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(words[order]) > 0])
         out.inputs[words[order][starts]] = np.add.reduceat(given[order], starts)
@@ -238,33 +246,47 @@ def _network_words(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.n
     return np.where(outputs >= 0, outputs, FREQUENT + endings), counts, hashes, bounds
 
 
-def _windows(known):
+def _as_read(known):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
-                hashes, endings, bounds = tokens(part.column(0))
+                words, _, hashes, bounds = _network_words(part.column(0), known.value)
                 lengths = np.diff(bounds)
-                key = mix(hashes[bounds[:-1]] + lengths.astype(np.uint64))
-                first = (key % np.uint64(SHARE)).astype(np.int64)
-                counts = np.maximum(-((first - lengths // WINDOW) // SHARE), 0)
+                keys = mix(hashes[bounds[:-1]] + (lengths + np.arange(len(lengths))).astype(np.uint64)) >> np.uint64(2)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), _binary(words, bounds)], ["key", "words"])
+    return run
+
+
+def _binary(words: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary value of 16-bit numbers for each run of words."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((2 * bounds).astype(np.int32)), pa.py_buffer(words.astype(np.int16))])
+
+
+def _windows(turn: int):
+    """The windows of one round, from texts as the network reads them. Each begins with the word before it."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                words = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int16)
+                bounds = np.append(0, np.cumsum(pc.binary_length(part.column(1)).to_numpy() // 2))
+                key, whole = part.column(0).to_numpy(), np.diff(bounds) // WINDOW
+                first = (turn - key) % ROUNDS
+                counts = np.maximum(-((first - whole) // ROUNDS), 0)
                 owner = np.repeat(np.arange(len(counts)), counts)
-                number = first[owner] + SHARE * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-                at = (bounds[owner] + number * WINDOW - 1)[:, None] + np.arange(WINDOW + 1)
-                outputs = known.value.find(hashes[at])[1]
-                rows = np.where(outputs >= 0, outputs, FREQUENT + endings[at]).astype(np.int16)
+                number = first[owner] + ROUNDS * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+                rows = words[(bounds[owner] + number * WINDOW - 1)[:, None] + np.arange(WINDOW + 1)]
                 rows[number == 0, 0] = INPUTS  # the start of a text
-                keys = (mix(key[owner] + (owner + number).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
-                rows = [x.tobytes() for x in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rows, pa.binary())], ["key", "window"])
+                keys = (mix((key[owner] + number).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), _binary(rows, np.arange(len(rows) + 1) * (WINDOW + 1))], ["key", "window"])
     return run
 
 
 def train_network(texts: DataFrame, known: Vocabulary) -> Network:
-    """Train on one in ``SHARE`` windows of the one text column; more text means more windows and trainers."""
+    """Train on every window of the one text column; more text means more windows and trainers."""
     spark = texts.sparkSession
-    windows = checkpointed(texts.mapInArrow(_windows(spark.sparkContext.broadcast(known)), "key long, window binary"))
-    count, net = windows.count(), Network.begin(known)
-    trainers = max(1, -(-count // TRAINER))
+    read = checkpointed(texts.mapInArrow(_as_read(spark.sparkContext.broadcast(known)), "key long, words binary"))
+    count = read.agg(F.sum(F.floor(F.octet_length("words") / (2 * WINDOW)))).first()[0] or 0
+    net, trainers = Network.begin(known), max(1, -(-count // (ROUNDS * TRAINER)))
     for turn in range(ROUNDS if count else 0):
         start = spark.sparkContext.broadcast(net.flat)
 
@@ -278,9 +300,11 @@ def train_network(texts: DataFrame, known: Vocabulary) -> Network:
                 change = np.append((own.flat - start.value) * np.float32(seen), np.float32(seen))
                 yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()], pa.binary())], ["values"])
 
+        windows = read.mapInArrow(_windows(turn), "key long, window binary")
         dealt = windows.repartition(trainers, F.xxhash64("key", F.lit(turn))).sortWithinPartitions(F.xxhash64("key", F.lit(turn)))
         total = array_sum(dealt.select("window").mapInArrow(trained, "values binary"), np.float32)
-        net = Network(net.flat + total[:-1] / total[-1])
+        if total is not None:  # a few windows leave rounds without any
+            net = Network(net.flat + total[:-1] / total[-1])
     return net
 
 

@@ -85,13 +85,20 @@ def test_tokens_end_every_text():
     assert bounds.tolist() == [0, 3, 4, 5, 7] and hashes[1] == hashes[5] and (hashes[[2, 3, 4, 6]] == lm.END).all()
 
 
-def test_windows_are_whole_and_evenly_chosen(known):
+def windows_by_round(texts, known):
     class Held:
         value = known
+    read = [b for b in lm._as_read(Held)([pa.RecordBatch.from_arrays([texts], ["t"])])]
+    return [[r for b in lm._windows(turn)(read) for r in b.column(1).to_pylist()] for turn in range(lm.ROUNDS)]
+
+
+def test_every_window_trains_in_one_round(known):
     texts = pa.array([" ".join(f"x{i}" for i in range(n)) for n in (0, 5, lm.WINDOW - 1, lm.WINDOW, 5000)])
-    rows = [r for b in lm._windows(Held)([pa.RecordBatch.from_arrays([texts], ["t"])]) for r in b.column(1).to_pylist()]
-    assert {len(r) for r in rows} == {2 * (lm.WINDOW + 1)}
+    rounds = windows_by_round(texts, known)
     _, endings, bounds = lm.tokens(texts)
-    whole = np.concatenate([[lm.INPUTS], lm.FREQUENT + endings[bounds[-2]:]])
-    windows = {whole[k:k + lm.WINDOW + 1].astype(np.int16).tobytes() for k in range(0, len(whole), lm.WINDOW)}
-    assert abs(len(windows & set(rows)) - 5000 / lm.WINDOW / lm.SHARE) < 2
+    want = []
+    for low, high in zip(bounds, bounds[1:], strict=False):
+        whole = np.concatenate([[lm.INPUTS], lm.FREQUENT + endings[low:high]]).astype(np.int16)
+        want += [whole[k:k + lm.WINDOW + 1].tobytes() for k in range(0, len(whole) - lm.WINDOW, lm.WINDOW)]
+    assert sorted(sum(rounds, [])) == sorted(want)
+    assert max(map(len, rounds)) - min(map(len, rounds)) <= 3
