@@ -41,6 +41,7 @@ TRAINER = 40_000
 #: Words of a window in scoring, over all texts that are read side by side; bytes of these texts.
 READ, SIDE_BY_SIDE = 1 << 14, 1 << 23
 SMOOTHING = 0.1
+PADDING = -1  # fills the last window of a text
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 _SCALE = 1 / np.log(10)
 _CLASS = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
@@ -187,7 +188,10 @@ class Network:
         return out
 
     def slopes(self, words: np.ndarray) -> np.ndarray:
-        """Gradient of the mean negative log-likelihood of windows (a row each), backpropagated through all their steps."""
+        """Gradient of the mean negative log-likelihood of windows (a row each), backpropagated through all their steps.
+
+        ``PADDING`` at the end of a window is no target and changes nothing.
+        """
         lanes, length = len(words), words.shape[1] - 1
         out, passed, state = Network(np.zeros_like(self.flat)), [], np.zeros((lanes, STATE), np.float32)
         for t in range(length):
@@ -196,6 +200,8 @@ class Network:
             state = after[0]
         states = np.concatenate([*(p[0] for p in passed[1:]), state])
         targets = words[:, 1:].T.ravel()
+        live = np.flatnonzero(targets != PADDING)
+        states, targets = states[live], targets[live]
         every, scale = np.arange(len(targets)), np.float32(1 / len(targets))
         frequent = targets < FREQUENT
         classes = np.where(frequent, targets // GROUP, targets - FREQUENT + FREQUENT // GROUP)
@@ -203,14 +209,16 @@ class Network:
         d[every, classes] -= 1
         d *= scale
         out.to_class[:], out.class_bias[:] = states.T @ d, d.sum(0)
-        back = d @ self.to_class.T
+        back = np.zeros((length * lanes, STATE), np.float32)
+        at_live = d @ self.to_class.T
         for group in np.unique(classes[frequent]):
             own, part = np.flatnonzero(classes == group), slice(group * GROUP, (group + 1) * GROUP)
             d = _softmax(states[own] @ self.to_word[part].T + self.word_bias[part])
             d[np.arange(len(own)), targets[own] % GROUP] -= 1
             d *= scale
             out.to_word[part], out.word_bias[part] = d.T @ states[own], d.sum(0)
-            back[own] += d @ self.to_word[part]
+            at_live[own] += d @ self.to_word[part]
+        back[live] = at_live
         back = back.reshape(length, lanes, STATE)
         carried, given = np.zeros((lanes, STATE), np.float32), np.zeros((length, lanes, 3 * STATE), np.float32)
         for t in range(length - 1, -1, -1):
@@ -221,8 +229,8 @@ class Network:
             d_gates = np.hstack([d * (new - before) * update * (1 - update), d_reset * before * reset * (1 - reset)])
             given[t, :, :2 * STATE], given[t, :, 2 * STATE:] = d_gates, d_new
             carried = d * (1 - update) + d_reset * reset + d_gates @ self.gates.T
-        words, given = words[:, :-1].T.ravel(), given.reshape(-1, 3 * STATE)
-        before, reset = (np.concatenate([p[i] for p in passed]) for i in (0, 2))
+        words, given = words[:, :-1].T.ravel()[live], given.reshape(-1, 3 * STATE)[live]
+        before, reset = (np.concatenate([p[i] for p in passed])[live] for i in (0, 2))
         out.gates[:], out.candidate[:] = before.T @ given[:, :2 * STATE], (reset * before).T @ given[:, 2 * STATE:]
         order = np.argsort(words, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(words[order]) > 0])
@@ -263,18 +271,22 @@ def _binary(words: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _windows(turn: int):
-    """The windows of one round, from texts as the network reads them. Each begins with the word before it."""
+    """The windows of one round, from texts as the network reads them.
+
+    Each begins with the word before it. A text's last window is filled up with ``PADDING``.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
                 words = np.frombuffer(b"".join(part.column(1).to_pylist()), np.int16)
                 bounds = np.append(0, np.cumsum(pc.binary_length(part.column(1)).to_numpy() // 2))
-                key, whole = part.column(0).to_numpy(), np.diff(bounds) // WINDOW
+                key, cut = part.column(0).to_numpy(), -(-np.diff(bounds) // WINDOW)
                 first = (turn - key) % ROUNDS
-                counts = np.maximum(-((first - whole) // ROUNDS), 0)
+                counts = np.maximum(-((first - cut) // ROUNDS), 0)
                 owner = np.repeat(np.arange(len(counts)), counts)
                 number = first[owner] + ROUNDS * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-                rows = words[(bounds[owner] + number * WINDOW - 1)[:, None] + np.arange(WINDOW + 1)]
+                at = (bounds[owner] + number * WINDOW - 1)[:, None] + np.arange(WINDOW + 1)
+                rows = np.where(at < bounds[owner + 1][:, None], words[np.minimum(at, len(words) - 1)], np.int16(PADDING))
                 rows[number == 0, 0] = INPUTS  # the start of a text
                 keys = (mix((key[owner] + number).astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), _binary(rows, np.arange(len(rows) + 1) * (WINDOW + 1))], ["key", "window"])
@@ -285,7 +297,7 @@ def train_network(texts: DataFrame, known: Vocabulary) -> Network:
     """Train on every window of the one text column; more text means more windows and trainers."""
     spark = texts.sparkSession
     read = checkpointed(texts.mapInArrow(_as_read(spark.sparkContext.broadcast(known)), "key long, words binary"))
-    count = read.agg(F.sum(F.floor(F.octet_length("words") / (2 * WINDOW)))).first()[0] or 0
+    count = read.agg(F.sum(F.ceil(F.octet_length("words") / (2 * WINDOW)))).first()[0] or 0
     net, trainers = Network.begin(known), max(1, -(-count // (ROUNDS * TRAINER)))
     for turn in range(ROUNDS if count else 0):
         start = spark.sparkContext.broadcast(net.flat)

@@ -98,7 +98,21 @@ def test_every_window_trains_in_one_round(known):
     _, endings, bounds = lm.tokens(texts)
     want = []
     for low, high in zip(bounds, bounds[1:], strict=False):
-        whole = np.concatenate([[lm.INPUTS], lm.FREQUENT + endings[low:high]]).astype(np.int16)
-        want += [whole[k:k + lm.WINDOW + 1].tobytes() for k in range(0, len(whole) - lm.WINDOW, lm.WINDOW)]
+        whole = np.concatenate([[lm.INPUTS], lm.FREQUENT + endings[low:high], [lm.PADDING] * (-(high - low) % lm.WINDOW)]).astype(np.int16)
+        want += [whole[k:k + lm.WINDOW + 1].tobytes() for k in range(0, len(whole) - 1, lm.WINDOW)]
     assert sorted(sum(rounds, [])) == sorted(want)
     assert max(map(len, rounds)) - min(map(len, rounds)) <= 3
+
+
+def test_padding_changes_no_slope(known):
+    net = lm.Network.begin(known)
+    net.to_class[:] = np.random.default_rng(5).normal(0, 0.3, net.to_class.shape)
+    words = np.random.default_rng(6).integers(0, lm.INPUTS, (4, 8))
+    padded = np.hstack([words, np.full((4, 5), lm.PADDING)])
+    assert net.slopes(padded) == pytest.approx(net.slopes(words), abs=1e-6)
+
+
+def test_short_texts_train_the_network(make_docs):
+    docs = make_docs(["one two three"] * 40)
+    known = lm.vocabulary(lm.count_words(docs.select("text")))
+    assert not np.array_equal(lm.train_network(docs.select("text"), known).flat, lm.Network.begin(known).flat)
