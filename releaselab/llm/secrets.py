@@ -1,8 +1,9 @@
 """Credentials left in texts: a wide pattern finds candidates, a random forest removes false ones.
 
 A candidate is a run of at least ``LEAST_LENGTH`` characters that keys are made of,
-with a digit or an equals sign in it, or an access key. That also finds card numbers, addresses and file names. The
-forest tells them apart by length, changes between kinds of characters, the part
+with a digit or an equals sign in it, or an access key. Whatever is assigned to a
+password, secret, token or key is one too, from ``LEAST_VALUE`` characters on. That
+also finds card numbers, addresses, file names and plain words. The forest tells them apart by length, changes between kinds of characters, the part
 that dictionary words cover, signs of a path, and the words around. It learns from
 labelled findings. Where none are given, candidates whose form leaves no doubt
 serve as such. All of it is DataFrame operations.
@@ -18,11 +19,19 @@ from pyspark.sql import functions as F
 
 from releaselab.llm.storage import checkpointed
 
-LEAST_LENGTH = 14
+LEAST_LENGTH, LEAST_VALUE = 14, 6
 _KEY = "A-Za-z0-9+/_=.@~-"
-CANDIDATE = rf"(?<![{_KEY}])(?=[A-Za-z+/_.@~-]*+[0-9=]|AKIA[A-Z]{{16}})[{_KEY}]{{{LEAST_LENGTH},}}+"
+_LONG = rf"(?=[A-Za-z+/_.@~-]*+[0-9=]|AKIA[A-Z]{{16}})[{_KEY}]{{{LEAST_LENGTH},}}+"
+_NAME = r"(?i:password|passwd|pwd|secret|token|key)"
+#: A value ends at a space, at the quote that it began with, or before a comma or semicolon that ends it.
+_VALUE = (rf"(?:(?<=\")[^\s\"]{{{LEAST_VALUE},}}+|(?<=')[^\s']{{{LEAST_VALUE},}}+"
+          rf"|(?<![\"'])(?![\"'])\S{{{LEAST_VALUE - 1},}}[^\s,;])")
+#: With an equals sign and no space or quote, name and value are one candidate; else the value alone is. A bare name with its equals sign is none.
+CANDIDATE = (rf"(?<![{_KEY}])[{_KEY}]*?{_NAME}={_VALUE}"
+             rf"|(?<=[:=]>?\s{{0,4}}[\"']?)(?<={_NAME}[\"']?\s{{0,4}}[:=]{{1,2}}>?\s{{0,4}}[\"']?){_VALUE}"
+             rf"|(?<![{_KEY}])(?![\w.-]*+(?<={_NAME})=[\"'\s]){_LONG}")
 #: Forms that are secrets for sure, and forms that are none: access keys and assigned passwords; addresses, numbers, dates, UUIDs.
-#: ASSIGNED before a candidate makes it a secret too.
+#: ASSIGNED before a long candidate makes it a secret too.
 SECRET = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{20,}|(?i:password|passwd|secret|api_key)=\S{8,})$"
 ASSIGNED = r"(?i)(token|secret|passwd|password|api[_-]?key)[\"']?\s*[:=]\s*[\"']?$"
 HARMLESS = r"^([\w.+-]+@[\w-]+(\.[\w-]+)+|[0-9.-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9.]+Z?)$"
@@ -51,7 +60,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def label_sure_ones(candidates: DataFrame) -> DataFrame:
     """Add is_secret: 1 or 0 where the form or the words before leave no doubt, else null."""
-    secret = F.rlike("candidate", F.lit(SECRET)) | F.rlike("before", F.lit(ASSIGNED))
+    secret = F.rlike("candidate", F.lit(SECRET)) | (F.rlike("before", F.lit(ASSIGNED)) & F.rlike("candidate", F.lit(f"^{_LONG}$")))
     return candidates.withColumn("is_secret", F.when(secret, 1).when(F.rlike("candidate", F.lit(HARMLESS)), 0))
 
 

@@ -58,3 +58,21 @@ def test_given_labels_decide(spark, make_docs):
 @pytest.mark.parametrize("texts", [[], [None, ""], ["nothing here"]])
 def test_no_candidates(make_docs, texts):
     assert secrets.scan_secrets(make_docs(texts)).count() == 0
+
+
+def test_assigned_values_of_any_form_are_candidates(make_docs):
+    # Made-up passwords.
+    texts = {"password: hunter2abc": "hunter2abc", 'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", "password=Ab#12345678": "password=Ab#12345678",
+             'secret: "correcthorsebatterystaple"': "correcthorsebatterystaple", '{"api_key":"a$b!c?d","n":1}': "a$b!c?d",
+             "my_long_db_password='it\"s me'": None, "my_long_db_password='q\"w!e#r'": 'q"w!e#r', "Token => x!y!z!1, end": "x!y!z!1",
+             "user.password=hexagon12345#rest;": "user.password=hexagon12345#rest", "password: abc": None, "the password was forgotten": None}
+    got = {r.id: (r.place, r.candidate) for r in secrets.find_candidates(make_docs(list(texts))).collect()}
+    assert got == {i: (1, value) for i, value in enumerate(texts.values()) if value}
+
+
+def test_short_passwords_are_told_from_numbers(make_docs):
+    kinds = ["key", "password", "token", "card", "mail", "file"]
+    texts = [f"Some words before. {made_up(k)} and after" for k in kinds * 40]
+    short = [f"login password: {pick.choice(['Tr0ub', 'hunt3r', 'b4nana'])}&{hexes(4)} now" for _ in range(20)]
+    got = {r.doc_id: r.is_secret for r in secrets.scan_secrets(make_docs(texts + short)).collect()}
+    assert sum(got[len(texts) + i] for i in range(20)) >= 18
