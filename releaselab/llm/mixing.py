@@ -3,7 +3,8 @@
 Token counts are summed by (source, language, topic). Iterative proportional
 fitting rakes these cells to one marginal after the other until all of them hold.
 A cell's weight over its tokens then gives the probability with which each of its
-documents is kept. The steps work on the table of cells, which Spark holds, and on
+documents is kept. No cell can give more than it has, so where the targets ask for
+that, less than the wanted share of all tokens is kept. The steps work on the table of cells, which Spark holds, and on
 sums; documents are read once. All of it is DataFrame operations.
 """
 
@@ -21,13 +22,15 @@ from releaselab.llm.storage import checkpointed
 MARGINALS = ("source", "lang", "topic")
 #: Default target of a group: its present share to this power, scaled to a sum of 1. Under 1 small groups gain.
 FLATTEN = 0.7
-#: Share of all tokens to keep.
+#: Largest share of all tokens to keep.
 KEEP = 0.7
 TOPICS, FEATURES = 8, 64
 #: Most documents, about, that topics are learned from.
 SAMPLE = 5000
 #: Largest relative distance from a target at which raking ends, and the most sweeps, for targets that contradict each other.
 TOLERANCE, SWEEPS = 1e-3, 60
+#: Shares of all tokens that are tried between the most that the targets of single columns allow and what raking without limits allows.
+TRIES = 3
 _BITS = 1 << 52
 
 
@@ -53,12 +56,7 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, id_col: str = "doc_id", t
                           F.when(F.size("words") > 0, topic).otherwise(-1).cast("string").alias("topic"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
-    """Add ``weight`` to cells (one column per marginal, and tokens): tokens moved to meet all target shares.
-
-    ``targets`` gives shares by column and value; values without one get none. Other
-    columns get their present shares to the power ``FLATTEN``.
-    """
+def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:
     columns = [c for c in cells.columns if c != "tokens"]
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     for c in columns:
@@ -71,20 +69,56 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
             cells = cells.withColumn(f"{c}_target", flat)
             scale = cells.groupBy(c).agg(F.first(f"{c}_target").alias("t")).agg(F.sum("t")).first()[0] or 1.0
             cells = cells.withColumn(f"{c}_target", F.col(f"{c}_target") * (total / scale))
+    return checkpointed(cells, cells.count())
+
+
+def _raked(cells: DataFrame, columns: list[str], keep: float | None = None) -> tuple[DataFrame, bool]:
+    """Add ``weight``, and tell whether all targets hold. With ``keep``, that share of a weight is at most the cell's tokens."""
     count = cells.count()
-    cells = checkpointed(cells.withColumn("weight", F.col("tokens").cast("double")), count)
+    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for sweep in range(1, SWEEPS + 1):
         for c in columns:
             now = F.sum("weight").over(Window.partitionBy(c))
             factor = F.when(now > 0, F.col(f"{c}_target") / now).otherwise(0.0)
-            cells = cells.withColumn("factor", factor).withColumn("weight", F.col("weight") * F.col("factor"))
+            weight = F.col("weight") * F.col("factor")
+            cells = cells.withColumn("factor", factor).withColumn("weight", weight if keep is None else F.least(weight, F.col("tokens") / keep))
             off = F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
             cells = cells.withColumn("off", off if c == columns[0] else F.greatest("off", off))
         if sweep % 3 == 0:
             cells = checkpointed(cells, count)
             if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+                return cells, True
+    return cells, False
+
+
+def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """Add ``weight`` to cells (one column per marginal, and tokens): tokens moved to meet all target shares.
+
+    ``targets`` gives shares by column and value; values without one get none. Other
+    columns get their present shares to the power ``FLATTEN``.
+    """
+    columns = [c for c in cells.columns if c != "tokens"]
+    return _raked(_with_targets(cells, targets), columns)[0].select(*columns, "tokens", "weight")
+
+
+def rake_within(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> tuple[DataFrame, float]:
+    """Like ``rake``, with the share of all tokens, ``keep`` at most, for which no cell has to give more than it has."""
+    columns = [c for c in cells.columns if c != "tokens"]
+    aimed = _with_targets(cells, targets)
+    raked, _ = _raked(aimed, columns)
+    total, weights, least = raked.agg(F.sum("tokens"), F.sum("weight"), F.min(F.when(F.col("weight") > 0, F.col("tokens") / F.col("weight")))).first()
+    if weights and least * weights / total < keep:
+        # Cells at their limit can leave the rest of a target to others of the group, but no group has more than its tokens.
+        room = [F.sum("tokens").over(Window.partitionBy(c)) / F.nullif(F.col(f"{c}_target"), F.lit(0.0)) for c in columns]
+        most = min(keep, aimed.select(F.least(*room).alias("room")).agg(F.min("room")).first()[0])
+        keep = least * weights / total
+        for turn in range(TRIES if most > keep else 0):
+            share = most * (1 - TOLERANCE) * (keep / most) ** (turn / TRIES)
+            bounded, holds = _raked(aimed, columns, share)
+            if holds:
+                raked, keep = bounded, share
                 break
-    return cells.select(*columns, "tokens", "weight")
+    return raked.select(*columns, "tokens", "weight"), keep
 
 
 def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
@@ -106,6 +140,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide by target shares of tokens which documents stay.
 
+    About the share ``keep`` of all tokens stays, or less where the targets need it.
     Returns one row per document: ``id_col``, source, lang, topic, tokens,
     probability and kept. The choice depends on the id and ``seed`` alone, so a
     rerun makes the same one, and rows that repeat an id stay or go together
@@ -114,7 +149,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
     """
     sized = checkpointed(with_topics(docs, id_col=id_col, text_col=text_col))
     cells = sized.groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"))
-    chances = calibrated(rake(cells, targets), keep).select(*MARGINALS, "probability")
+    chances = calibrated(*rake_within(cells, targets, keep)).select(*MARGINALS, "probability")
     drawn = F.xxhash64("id", F.lit(seed)).bitwiseAND(F.lit(_BITS - 1)) / F.lit(float(_BITS))
     return (sized.join(chances, [*MARGINALS])
             .select(F.col("id").alias(id_col), *MARGINALS, "tokens", "probability", (drawn < F.col("probability")).alias("kept")))

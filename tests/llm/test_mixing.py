@@ -38,6 +38,27 @@ def test_kept_documents_move_towards_the_targets(make_docs):
     assert sum(shares.values()) / (6 * 3000) == pytest.approx(0.5, abs=0.05)
 
 
+def test_targets_hold_where_a_group_has_too_little(make_docs):
+    docs = make_docs([f"w{i % 50} common words of document {i}" for i in range(6000)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") % 10 < 9, "large").otherwise("small"))
+    got = mixing.mix_sources(docs, {"source": {"large": 0.5, "small": 0.5}})
+    shares = {r.source: r.t for r in got.where("kept").groupBy("source").agg(F.sum("tokens").alias("t")).collect()}
+    assert shares["small"] / sum(shares.values()) == pytest.approx(0.5, abs=0.05)
+
+
+@pytest.mark.parametrize("rows", [[("a", "x", 900), ("a", "y", 50), ("b", "x", 40), ("b", "y", 10)], [("a", "x", 5000), ("a", "y", 900), ("b", "x", 900), ("b", "y", 1)]])
+def test_expected_shares_meet_all_targets(spark, rows):
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
+    want = mixing.rake(cells).toPandas()
+    raked, keep = mixing.rake_within(cells)
+    got = mixing.calibrated(raked, keep).toPandas()
+    got["kept"] = got.tokens * got.probability
+    for c in ("source", "lang"):
+        shares = got.groupby(c).kept.sum() / got.kept.sum()
+        assert shares.to_dict() == pytest.approx((want.groupby(c).weight.sum() / want.weight.sum()).to_dict(), rel=5e-3)
+    assert got.kept.sum() <= 0.7 * got.tokens.sum() * 1.001
+
+
 def test_odd_rows_and_no_rows(make_docs, odd_texts):
     docs = make_docs([*enumerate(odd_texts), (None, "no id")]).withColumn("source", F.when(F.col("doc_id") > 9, F.col("source"))).withColumn("topic", F.lit(0))
     got = mixing.mix_sources(docs)
