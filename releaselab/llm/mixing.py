@@ -25,8 +25,6 @@ FLATTEN = 0.7
 #: Largest share of all tokens to keep.
 KEEP = 0.7
 TOPICS, FEATURES = 8, 64
-#: Most documents, about, that topics are learned from.
-SAMPLE = 5000
 #: Largest relative distance from a target at which raking ends, and the most sweeps, for targets that contradict each other.
 TOLERANCE, SWEEPS = 1e-3, 60
 #: Shares of all tokens that are tried between the most that the targets of single columns allow and what raking without limits allows.
@@ -37,23 +35,21 @@ _BITS = 1 << 52
 def with_topics(docs: DataFrame, topics: int = TOPICS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, source, lang, tokens, topic) of each document; source and lang are columns of ``docs``.
 
-    A topic is a cluster of texts by their hashed word frequencies, learned from a
-    sample of about ``SAMPLE`` documents. Tokens are words. Texts without words have topic -1, and null
-    sources and languages become empty.
+    A topic is a cluster of texts by their hashed word frequencies, learned from all
+    of them. Tokens are words. Texts without words have topic -1, and null sources and
+    languages become empty.
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"), "")
     texts = docs.select(F.col(id_col).alias("id"), *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in MARGINALS[:2]],
                         words.alias("words"))
     hashed = HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="counts").transform(texts)
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
-    every = max(1, docs.count() // SAMPLE)
-    sample = checkpointed(vectors.where((F.size("words") > 0) & (F.pmod(F.xxhash64("id"), F.lit(every)) == 0)).select("features"))
-    topic = F.lit(0)
-    if sample.head(1):
-        model = KMeans(k=topics, seed=1, maxIter=10, predictionCol="topic").fit(sample)
+    vectors = checkpointed(vectors.select("id", *MARGINALS[:2], F.size("words").cast("long").alias("tokens"), "features"))
+    worded, topic = vectors.where(F.col("tokens") > 0).select("features"), F.lit(0)
+    if worded.head(1):
+        model = KMeans(k=topics, seed=1, maxIter=10, predictionCol="topic").fit(worded)
         vectors, topic = model.transform(vectors), F.col("topic")
-    return vectors.select("id", *MARGINALS[:2], F.size("words").cast("long").alias("tokens"),
-                          F.when(F.size("words") > 0, topic).otherwise(-1).cast("string").alias("topic"))
+    return vectors.select("id", *MARGINALS[:2], "tokens", F.when(F.col("tokens") > 0, topic).otherwise(-1).cast("string").alias("topic"))
 
 
 def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:

@@ -59,6 +59,13 @@ def test_expected_shares_meet_all_targets(spark, rows):
     assert got.kept.sum() <= 0.7 * got.tokens.sum() * 1.001
 
 
+def test_a_single_document_can_be_a_topic(spark):
+    for alone in range(7001, 7005):
+        docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"),
+                                          F.when(F.col("id") == alone, "rare subject").otherwise("common words").alias("text"))
+        assert mixing.with_topics(docs, 2).groupBy("topic").count().toPandas()["count"].min() == 1
+
+
 def test_odd_rows_and_no_rows(make_docs, odd_texts):
     docs = make_docs([*enumerate(odd_texts), (None, "no id")]).withColumn("source", F.when(F.col("doc_id") > 9, F.col("source"))).withColumn("topic", F.lit(0))
     got = mixing.mix_sources(docs)
