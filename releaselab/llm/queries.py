@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releaselab.llm import exact_duplicates as exact
-from releaselab.llm import language_model, mixing, near_duplicates, packing, quality, repeated_lines, search, secrets, urls
+from releaselab.llm import centroids, language_model, mixing, near_duplicates, packing, quality, repeated_lines, search, secrets, token_counts, urls
 
 URL_RULES = (
     urls.Rule.of("com/", True), urls.Rule.of("example.com/en/", False), urls.Rule.of("www.example.com/en/", True),
@@ -92,3 +92,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and whether it is over 2,048."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), 2048)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its nearest of 8 centroids after 10 rounds."""
+    items = centroids.whole_components(_table(spark, folder, "embeddings"), 64, "vec_id", "embedding")
+    return centroids.cluster(items, 8, 10, seed=3).withColumnRenamed("id", "vec_id")
