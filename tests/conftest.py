@@ -1,21 +1,14 @@
-"""Shared fixtures: one local Spark session and the test-table folders."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
 
 from releaselab.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from releaselab.operators import comparison, dashboard, master as master_ops
 from releaselab.operators.loads import BATCH_SPEC, FORMULATION_SPEC, fill_omitted_columns
 from releaselab.plans import queries, runs

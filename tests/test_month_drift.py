@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_folders import data_dir
 from releaselab.operators.statistics import polymer_month_drift
 from releaselab.plans import queries
 

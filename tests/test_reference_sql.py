@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from releaselab.plans import queries
 from releaselab.sql import reference_sql
 from releaselab.sources.raw import RAW_SCHEMAS

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from compare import same_rows
-from conftest import data_dir
+from table_folders import data_dir
 from releaselab.plans import queries
 from releaselab.plans.lab import Lab
 

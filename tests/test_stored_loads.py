@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from releaselab.operators.loads import POLYMER_SPEC, FORMULATION_SPEC, OrphanRowsError, store_load
 from releaselab.plans import queries, runs
 from releaselab.sources.raw import BASE_TABLES, RAW_SCHEMAS
