@@ -3,14 +3,16 @@
 Token counts are summed by (source, language, topic). Iterative proportional
 fitting rakes these cells to one marginal after the other until all of them hold.
 A cell's weight over its tokens then gives the probability with which each of its
-documents is kept. No cell can give more than it has, so where the targets ask for
-that, less than the wanted share of all tokens is kept. The steps work on the table of cells, which Spark holds, and on
-sums; documents are read once. All of it is DataFrame operations.
+documents is kept. No cell can give more than it has. Default targets therefore ask
+no group for more than that, while targets that the caller names can lower the share
+of all tokens that is kept. The steps work on the table of cells, which Spark holds,
+and on sums; documents are read once. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -25,9 +27,9 @@ FLATTEN = 0.7
 #: Largest share of all tokens to keep.
 KEEP = 0.7
 TOPICS, FEATURES = 8, 64
-#: Largest relative distance from a target at which raking ends, and the most sweeps, for targets that contradict each other.
-TOLERANCE, SWEEPS = 1e-3, 60
-#: Shares of all tokens that are tried between the most that the targets of single columns allow and what raking without limits allows.
+#: Largest relative distance from a target at which raking ends, and the most sweeps: for named targets, and for default ones, which may contradict each other.
+TOLERANCE, SWEEPS, DEFAULT_SWEEPS = 1e-3, 60, 12
+#: Shares of all tokens that are tried between the most that named targets of single columns allow and what raking without limits allows.
 TRIES = 3
 _BITS = 1 << 52
 
@@ -52,69 +54,107 @@ def with_topics(docs: DataFrame, topics: int = TOPICS, id_col: str = "doc_id", t
     return vectors.select("id", *MARGINALS[:2], "tokens", F.when(F.col("tokens") > 0, topic).otherwise(-1).cast("string").alias("topic"))
 
 
-def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None) -> DataFrame:
-    columns = [c for c in cells.columns if c != "tokens"]
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+def _columns(cells: DataFrame) -> list[str]:
+    return [c for c in cells.columns if c not in ("tokens", "weight", "pull") and not c.endswith("_target")]
+
+
+def _with_targets(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float | None) -> DataFrame:
+    """Add each column's target in tokens, for the share ``keep`` of all; with None, for all tokens and without limits for groups."""
+    columns = _columns(cells)
+    total = (cells.agg(F.sum("tokens")).first()[0] or 0) * (1.0 if keep is None else keep)
     for c in columns:
-        own = Window.partitionBy(c)
-        if targets and c in targets:
+        if c in targets:
             shares = F.create_map(*[F.lit(x) for pair in targets[c].items() for x in pair])
-            cells = cells.withColumn(f"{c}_target", F.coalesce(shares[F.col(c)], F.lit(0.0)).cast("double") * total)
+            cells = cells.withColumn(f"{c}_target", F.coalesce(F.try_element_at(shares, F.col(c)), F.lit(0.0)).cast("double") * total)
+            continue
+        groups = cells.groupBy(c).agg(F.sum("tokens").alias("tokens")).withColumn("weight", F.pow("tokens", F.lit(FLATTEN)))
+        groups = checkpointed(groups, cells.count())
+        if keep is None:
+            flat = F.col("weight") * (total / (groups.agg(F.sum("weight")).first()[0] or 1.0))
         else:
-            flat = F.pow(F.sum("tokens").over(own).cast("double"), F.lit(FLATTEN))
-            cells = cells.withColumn(f"{c}_target", flat)
-            scale = cells.groupBy(c).agg(F.first(f"{c}_target").alias("t")).agg(F.sum("t")).first()[0] or 1.0
-            cells = cells.withColumn(f"{c}_target", F.col(f"{c}_target") * (total / scale))
-    return checkpointed(cells, cells.count())
+            groups = calibrated(groups, keep)
+            flat = F.col("tokens") * F.col("probability")
+        aims = groups.select(F.col(c).alias("group"), flat.alias(f"{c}_target"))
+        cells = cells.join(aims, F.col(c).eqNullSafe(F.col("group"))).drop("group")
+    return cells
+
 
+def _raked(cells: DataFrame, columns: list[str], sweeps: int, within: bool) -> tuple[DataFrame, bool]:
+    """Rake ``pull``, the factor on each cell's tokens, to the targets of ``columns``, and tell whether they hold.
 
-def _raked(cells: DataFrame, columns: list[str], keep: float | None = None) -> tuple[DataFrame, bool]:
-    """Add ``weight``, and tell whether all targets hold. With ``keep``, that share of a weight is at most the cell's tokens."""
+    ``within`` cuts what a cell gives at its tokens. The factor itself isn't cut, so
+    the rest of a group makes up for such a cell.
+    """
     count = cells.count()
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for sweep in range(1, SWEEPS + 1):
+    if "pull" not in cells.columns:
+        cells = cells.withColumn("pull", F.lit(1.0))
+    for _ in range(sweeps):
+        cells = cells.withColumn("off", F.lit(0.0))
         for c in columns:
-            now = F.sum("weight").over(Window.partitionBy(c))
-            factor = F.when(now > 0, F.col(f"{c}_target") / now).otherwise(0.0)
-            weight = F.col("weight") * F.col("factor")
-            cells = cells.withColumn("factor", factor).withColumn("weight", weight if keep is None else F.least(weight, F.col("tokens") / keep))
-            off = F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
-            cells = cells.withColumn("off", off if c == columns[0] else F.greatest("off", off))
-        if sweep % 3 == 0:
-            cells = checkpointed(cells, count)
-            if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
-                return cells, True
+            gives = F.col("tokens") * (F.least(F.lit(1.0), "pull") if within else F.col("pull"))
+            now = F.sum(gives).over(Window.partitionBy(c))
+            cells = (cells.withColumn("factor", F.when(now > 0, F.col(f"{c}_target") / now).otherwise(0.0))
+                     .withColumn("off", F.when(F.col("pull") * F.col("tokens") > 0, F.greatest("off", F.abs(F.col("factor") - 1))).otherwise(F.col("off")))
+                     .withColumn("pull", F.col("pull") * F.col("factor")))
+        cells = checkpointed(cells.drop("factor"), count)
+        off = cells.agg(F.max("off")).first()[0] or 0.0
+        cells = cells.drop("off")
+        if off <= TOLERANCE:
+            return cells, True
     return cells, False
 
 
+def _weighted(cells: DataFrame, within: bool) -> DataFrame:
+    return cells.withColumn("weight", F.col("tokens") * (F.least(F.lit(1.0), "pull") if within else F.col("pull"))).drop("pull")
+
+
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """Add ``weight`` to cells (one column per marginal, and tokens): tokens moved to meet all target shares.
 
     ``targets`` gives shares by column and value; values without one get none. Other
-    columns get their present shares to the power ``FLATTEN``.
+    columns get their present shares to the power ``FLATTEN``. A weight can be
+    larger than the cell's tokens.
     """
-    columns = [c for c in cells.columns if c != "tokens"]
-    return _raked(_with_targets(cells, targets), columns)[0].select(*columns, "tokens", "weight")
+    columns = _columns(cells)
+    raked, _ = _raked(_with_targets(cells, targets or {}, None), columns, SWEEPS, False)
+    return _weighted(raked, False).select(*columns, "tokens", "weight")
 
 
 def rake_within(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, keep: float = KEEP) -> tuple[DataFrame, float]:
-    """Like ``rake``, with the share of all tokens, ``keep`` at most, for which no cell has to give more than it has."""
-    columns = [c for c in cells.columns if c != "tokens"]
-    aimed = _with_targets(cells, targets)
-    raked, _ = _raked(aimed, columns)
-    total, weights, least = raked.agg(F.sum("tokens"), F.sum("weight"), F.min(F.when(F.col("weight") > 0, F.col("tokens") / F.col("weight")))).first()
-    if weights and least * weights / total < keep:
-        # Cells at their limit can leave the rest of a target to others of the group, but no group has more than its tokens.
-        room = [F.sum("tokens").over(Window.partitionBy(c)) / F.nullif(F.col(f"{c}_target"), F.lit(0.0)) for c in columns]
-        most = min(keep, aimed.select(F.least(*room).alias("room")).agg(F.min("room")).first()[0])
-        keep = least * weights / total
-        for turn in range(TRIES if most > keep else 0):
-            share = most * (1 - TOLERANCE) * (keep / most) ** (turn / TRIES)
-            bounded, holds = _raked(aimed, columns, share)
-            if holds:
-                raked, keep = bounded, share
-                break
-    return raked.select(*columns, "tokens", "weight"), keep
+    """Like ``rake``, with weights that no cell has to exceed, and the share of all tokens that they come to.
+
+    That share is ``keep`` unless named ``targets`` need a lower one. Targets of
+    other columns are at most what each group has, and as near as the named ones
+    and each other allow. The cells keep their targets in tokens, for ``met_targets``.
+    """
+    columns, targets = _columns(cells), targets or {}
+    named = [c for c in columns if c in targets]
+    shares = [keep]
+    if named:
+        # No group can give more than its tokens; raking without limits shows a share for which no cell has to either.
+        aimed = _with_targets(cells, targets, None)
+        room = [F.sum("tokens").over(Window.partitionBy(c)) / F.nullif(F.col(f"{c}_target"), F.lit(0.0)) for c in named]
+        most = min(keep, aimed.select(F.least(*room, F.lit(1.0)).alias("room")).agg(F.min("room")).first()[0] or 1.0)
+        raked = _weighted(_raked(aimed, named, SWEEPS, False)[0], False)
+        total, weights, least = raked.agg(F.sum("tokens"), F.sum("weight"), F.min(F.when(F.col("weight") > 0, F.col("tokens") / F.col("weight")))).first()
+        sure = min(most, least * weights / total) if weights else most
+        shares = [most * (1 - TOLERANCE) * (sure / most) ** (turn / TRIES) for turn in range(TRIES + 1)] if sure < most else [most]
+    for share in shares:
+        raked = _with_targets(cells, targets, share)
+        if len(named) < len(columns):
+            raked, _ = _raked(raked, columns, DEFAULT_SWEEPS, True)
+        if not named or (last := _raked(raked, named, SWEEPS, True))[1]:
+            break
+    if named:
+        raked = last[0]
+    return _weighted(raked, True), share
+
+
+def met_targets(raked: DataFrame) -> DataFrame:
+    """How far the cells of ``rake_within`` meet each target: marginal, value, tokens, wanted and got, both in tokens."""
+    sums = [raked.groupBy(F.lit(c).alias("marginal"), F.col(c).cast("string").alias("value"))
+            .agg(F.sum("tokens").alias("tokens"), F.max(f"{c}_target").alias("wanted"), F.sum("weight").alias("got")) for c in _columns(raked)]
+    return reduce(DataFrame.union, sums)
 
 
 def calibrated(cells: DataFrame, keep: float = KEEP) -> DataFrame:
@@ -136,7 +176,7 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | No
                 seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide by target shares of tokens which documents stay.
 
-    About the share ``keep`` of all tokens stays, or less where the targets need it.
+    About the share ``keep`` of all tokens stays, or less where ``targets`` need it.
     Returns one row per document: ``id_col``, source, lang, topic, tokens,
     probability and kept. The choice depends on the id and ``seed`` alone, so a
     rerun makes the same one, and rows that repeat an id stay or go together

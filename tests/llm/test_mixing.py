@@ -50,7 +50,8 @@ def test_targets_hold_where_a_group_has_too_little(make_docs):
 def test_expected_shares_meet_all_targets(spark, rows):
     cells = spark.createDataFrame(rows, "source string, lang string, tokens long")
     want = mixing.rake(cells).toPandas()
-    raked, keep = mixing.rake_within(cells)
+    targets = {c: (want.groupby(c).weight.sum() / want.weight.sum()).to_dict() for c in ("source", "lang")}
+    raked, keep = mixing.rake_within(cells, targets)
     got = mixing.calibrated(raked, keep).toPandas()
     got["kept"] = got.tokens * got.probability
     for c in ("source", "lang"):
@@ -59,6 +60,17 @@ def test_expected_shares_meet_all_targets(spark, rows):
     assert got.kept.sum() <= 0.7 * got.tokens.sum() * 1.001
 
 
+def test_default_targets_never_cost_more_than_the_wanted_share(spark):
+    rows = [("a", "x", 100_000), ("a", "y", 5), ("b", "x", 3), ("c", "z", 1), ("d", "y", 40_000), (None, "x", 9000)]
+    raked, keep = mixing.rake_within(spark.createDataFrame(rows, "source string, lang string, tokens long"))
+    got = mixing.calibrated(raked, keep).toPandas()
+    assert keep == 0.7 and (got.tokens * got.probability).sum() == pytest.approx(0.7 * got.tokens.sum(), rel=0.01)
+    met = mixing.met_targets(raked).toPandas()
+    assert (met.wanted <= met.tokens * 1.001).all() and met.groupby("marginal").wanted.sum().to_dict() == pytest.approx(dict.fromkeys(("source", "lang"), 0.7 * got.tokens.sum()), rel=0.01)
+    small = got[got.source.isin(["b", "c"])]
+    assert (small.probability > 0.9).all()
+
+
 def test_a_single_document_can_be_a_topic(spark):
     for alone in range(7001, 7005):
         docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("en").alias("lang"),
