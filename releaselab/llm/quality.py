@@ -171,7 +171,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     chosen = chosen.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = sorted(texts.join(F.broadcast(chosen), "id").select("label", "text")  # about LABELLED rows at most
                   .mapInArrow(featured, "label int, features binary").collect(), key=lambda r: (r.features, r.label))
-    x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), -1).astype(float)
+    x = np.frombuffer(b"".join(r.features for r in rows), np.float32).reshape(len(rows), vectors.shape[1] + 3).astype(float)
     y = np.array([r.label for r in rows], float)
     order = np.random.default_rng(0).permutation(len(rows))
     x, y = x[order], y[order]
