@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder) and returns a table; ``run`` writes it as
 Parquet and hands it to the next. ``folder`` holds the labels that the first stage
 learns from. All stages but the last return the columns of ``documents``.
+
+Null texts count as empty ones, which hold no lines, near copies or tokens that could
+cost them their place. Rows that share an id stay or go together, except where the
+classifier tells their texts apart. An empty table passes all stages as one.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates."""
     return _chosen(docs, near_duplicates.near_duplicates(docs))
 
 
