@@ -39,8 +39,11 @@ from pyspark.sql import types as T
 
 from releaselab.functions.labels import parse_iso_date
 from releaselab.session import checkpoint_dir, new_run_dir
+from releaselab.sources.versions import path_exists
 
 ACCEPTED, INVALID, CONFLICT, ORPHAN = "accepted", "invalid", "conflict", "orphan"
+#: Orphans of earlier deliveries that a load stored, because their parent has arrived.
+RELEASED = "released"
 
 
 @dataclass(frozen=True)
@@ -290,7 +293,11 @@ def load_table(spark: SparkSession, raw: DataFrame, spec: TableSpec,
     ``accepted_parents`` are the accepted rows of the parent table (needed when
     the table has a parent); ``stored`` are rows already in the target table.
     """
-    distinct = distinct_with_copies(raw, spec.columns).withColumn("__invalid", first_broken_rule(spec))
+    # Written once: the key counts, the joins and the report all read these rows, each only the columns it needs.
+    path = new_run_dir(spark, f"distinct-{spec.name}")
+    rows = distinct_with_copies(raw, spec.columns).withColumn("__invalid", first_broken_rule(spec))
+    rows.write.parquet(path)
+    distinct = spark.read.schema(rows.schema).parquet(path)
     invalid = (distinct.where(F.col("__invalid").isNotNull())
                .withColumn("status", F.lit(INVALID))
                .withColumn("reason", F.col("__invalid"))
@@ -329,24 +336,23 @@ class OrphanRowsError(RuntimeError):
 
 def _stored_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The table at ``path``, without rows where nothing is stored there yet."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def store_load(spark: SparkSession, delivery: DataFrame, spec: TableSpec, database: str,
-               fail_on_orphans: bool = True) -> dict[str, int]:
+               fail_on_orphans: bool = True, stored_in: int | None = None) -> dict[str, int]:
     """Load a delivery into the lasting table ``database``/<name>; returns new rows by status.
 
     Rejected rows go to ``database``/quarantine/<name> with status and reason.
     With ``fail_on_orphans`` a row whose parent isn't stored stops the load:
     no row is stored and :class:`OrphanRowsError` is raised. Without it such
-    rows wait in the quarantine until they are delivered again.
+    rows wait in the quarantine. They keep their keys taken, and the first load
+    after their parent was stored stores them too.
 
-    Nothing stored is changed or removed. Rows already stored, or rejected by
-    a finished load, are passed over, so loading a delivery again after it
-    ended or was stopped adds only what is missing.
+    Nothing stored is changed or removed. Rows already stored, waiting, or
+    rejected by a finished load are passed over, so loading a delivery again
+    after it ended or was stopped adds only what is missing. ``stored_in``
+    labels the rows that this load stores, in a column of that name.
     """
     table, quarantine = f"{database}/{spec.name}", f"{database}/quarantine/{spec.name}"
     rows = delivery.select(*spec.columns)
@@ -355,26 +361,72 @@ def store_load(spark: SparkSession, delivery: DataFrame, spec: TableSpec, databa
         T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
         T.StructField("finished", T.BooleanType())])
     held = _stored_table(spark, quarantine, held_schema)
-    judged = held.where(F.col("finished") & (F.col("status") != ORPHAN)).select(*spec.columns)
-    parents = None
+    orphans = (F.col("status") == ORPHAN) & F.col("finished")
+    parents = waiting = None
     if spec.parent is not None:
         parent = SPECS[spec.parent[1]]
         parents = _stored_table(spark, f"{database}/{parent.name}", f"{parent.id_col} bigint")
-
-    # The report is written once: storing and counting must see the same rows.
-    path = new_run_dir(spark, f"load-{spec.name}")
-    load_table(spark, rows.subtract(stored).subtract(judged), spec, parents, stored).report.write.parquet(path)
-    report = spark.read.schema(T.StructType(held_schema.fields[:-1])).parquet(path)
-    counts = {r["status"]: r["n"] for r in report.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stopped = fail_on_orphans and counts.get(ORPHAN, 0) > 0
-    (report.where(F.col("status") != ACCEPTED).withColumn("finished", F.lit(not stopped))
-     .subtract(held).write.mode("append").parquet(quarantine))
-    if stopped:
-        raise OrphanRowsError(f"{spec.name}: {counts[ORPHAN]} rows reference missing {spec.parent[1]}; nothing stored")
-    report.where(F.col("status") == ACCEPTED).select(*spec.columns).write.mode("append").parquet(table)
+        waiting = held.where(orphans).select(*spec.columns)
+        ids = stored.select(spec.id_col).join(waiting.select(spec.id_col), spec.id_col, "left_semi")
+        waiting = waiting.join(ids, spec.id_col, "left_anti")
+
+    count, first, last = rows.agg(F.count(F.lit(1)), F.min("created_at"), F.max("created_at")).first()
+    new, counts = stored.limit(0), {}
+    if count:
+        # A row that was delivered before has the same load time, so only that period is compared in full.
+        period = F.col("created_at").between(first, last) | F.col("created_at").isNull()
+        known = stored.where(period).unionByName(held.where(F.col("finished") & period).select(*spec.columns))
+        if known.head(1):
+            rows = rows.subtract(known)
+        taken = stored if waiting is None else stored.unionByName(waiting)
+
+        # The report is written once: storing and counting must see the same rows.
+        path = new_run_dir(spark, f"load-{spec.name}")
+        load_table(spark, rows, spec, parents, taken).report.write.parquet(path)
+        report = spark.read.schema(T.StructType(held_schema.fields[:-1])).parquet(path)
+        counts = {r["status"]: r["n"] for r in report.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        stopped = fail_on_orphans and counts.get(ORPHAN, 0) > 0
+        if set(counts) - {ACCEPTED}:
+            (report.where(F.col("status") != ACCEPTED).withColumn("finished", F.lit(not stopped))
+             .subtract(held).write.mode("append").parquet(quarantine))
+        if stopped:
+            raise OrphanRowsError(f"{spec.name}: {counts[ORPHAN]} rows reference missing {spec.parent[1]}; nothing stored")
+        new = report.where(F.col("status") == ACCEPTED).select(*spec.columns)
+    if waiting is not None:
+        column, parent = spec.parent[0], SPECS[spec.parent[1]]
+        released = waiting.join(parents.select(F.col(parent.id_col).alias(column)), column, "left_semi").select(*spec.columns)
+        if freed := released.count():
+            new, counts[RELEASED] = new.unionByName(released), freed
+    if counts.get(ACCEPTED) or counts.get(RELEASED) or not path_exists(spark, table):
+        # Written aside first, so that the table isn't read and appended to by one job.
+        aside = new_run_dir(spark, f"new-{spec.name}")
+        new.withColumn("stored_in", F.lit(stored_in).cast("bigint")).write.parquet(aside)
+        spark.read.parquet(aside).write.mode("append").parquet(table)
     return counts
 
 
+def delivery_year() -> Column:
+    """The year of a row's load time, by which deliveries are told apart."""
+    return F.substring("created_at", 1, 4).try_cast("bigint")
+
+
+def delivery_years(tables: dict[str, DataFrame]) -> list[int]:
+    """All years in which any of the tables has a row, in order."""
+    years = reduce(DataFrame.union, [rows.select(delivery_year().alias("year")) for rows in tables.values()])
+    return sorted(r["year"] for r in years.where("year is not null").distinct().collect())
+
+
+def load_by_year(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> None:
+    """Load the rows of all tables into lasting tables as yearly deliveries, parents first.
+
+    Orphans wait in the quarantine until the delivery that stores their parent.
+    A run that was stopped can be started again.
+    """
+    for year in delivery_years(tables):
+        for name, rows in tables.items():
+            store_load(spark, rows.where(delivery_year() == year), SPECS[name], database, False, year)
+
+
 def merge_delivery(spark: SparkSession, stored: DataFrame, delivery: DataFrame,
                    accepted_parents: DataFrame, spec: TableSpec = RELEASE_SPEC) -> DataFrame:
     """Merge a later delivery into stored rows; stored rows win every key clash.

@@ -125,10 +125,23 @@ def batch_dimension(clean_batches: DataFrame, formulations: DataFrame, polymers:
             .withColumn("conc_group", concentration_group("polymer_conc_pct")))
 
 
-def master_analytical(clean_readings: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per valid reading (whole hours) with its batch-level columns."""
-    r = clean_readings.select("batch_id", "time_point_hours", "cumulative_release_pct")
-    return r.join(dimension, "batch_id").select(*MASTER_COLUMNS)
+def master_analytical(clean_readings: DataFrame, dimension: DataFrame, *more: str) -> DataFrame:
+    """One row per valid reading (whole hours) with its batch-level columns, and ``more`` columns of the reading."""
+    r = clean_readings.select("batch_id", "time_point_hours", "cumulative_release_pct", *more)
+    return r.join(dimension, "batch_id").select(*MASTER_COLUMNS, *more)
+
+
+def version_changes(version: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Per polymer, the rows of a version of the master table, and how many the version before lacks or shows with another burst ratio.
+
+    Both versions have ``measurement_id``.
+    """
+    before = version.limit(0) if before is None else before
+    old = before.select("measurement_id", F.struct("burst_ratio", "release_behaviour").alias("old"))
+    changed = F.col("old").isNotNull() & ~F.struct("burst_ratio", "release_behaviour").eqNullSafe(F.col("old"))
+    return (version.join(old, "measurement_id", "left").groupBy("polymer_name")
+            .agg(F.count(F.lit(1)).alias("master_rows"), F.count_if(F.col("old").isNull()).alias("rows_added"),
+                 F.count_if(changed).alias("rows_changed")))
 
 
 def master_preview(readings: DataFrame, dimension: DataFrame, n: int = 5) -> DataFrame:

@@ -11,16 +11,18 @@ down and skip rejected rows.
 from __future__ import annotations
 
 import threading
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releaselab.operators import clean as clean_ops
 from releaselab.operators import master as master_ops
-from releaselab.operators.loads import ACCEPTED, SPECS, LoadResult, load_table
-from releaselab.session import new_run_dir
+from releaselab.operators.loads import ACCEPTED, SPECS, LoadResult, load_by_year, load_table
+from releaselab.session import new_run_dir, storage_root
 from releaselab.sources.csv_io import MASTER_SCHEMA
 from releaselab.sources.raw import BASE_TABLES, folder_stamp, read_raw
+from releaselab.sources.versions import replace_table
 
 _CACHE: dict[tuple[str, str], tuple[tuple, "Lab"]] = {}
 _LOCK = threading.Lock()
@@ -29,13 +31,14 @@ _LOCK = threading.Lock()
 class Lab:
     """Derived tables of one folder of raw tables, built once per session and state of its files.
 
-    ``tables`` gives incoming rows by table name in place of the folder's files.
+    ``tables`` gives incoming rows by table name in place of the folder's files, and
+    ``stored`` gives rows that loads have accepted already.
     """
 
     def __init__(self, spark: SparkSession, folder: str = "", store_dir: str | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.tables = tables or {}
+        self.tables, self.stored = tables or {}, stored or {}
         self.folder = folder.rstrip("/")
         self.store_dir = store_dir or new_run_dir(spark, "lab")
         self._reports: dict[str, DataFrame] = {}
@@ -80,6 +83,8 @@ class Lab:
 
     def accepted(self, name: str) -> DataFrame:
         """Accepted rows of a base table with their given columns."""
+        if name in self.stored:
+            return self.stored[name]
         return (self.report(name).where(F.col("status") == ACCEPTED)
                 .select(*SPECS[name].columns))
 
@@ -87,6 +92,19 @@ class Lab:
         for name in BASE_TABLES:
             self.report(name)
 
+    def lasting(self, name: str) -> str:
+        """Where the folder's table of this name is stored for later sessions, version by version."""
+        root = f"{storage_root(self.spark)}/tables-{sha256(self.folder.encode()).hexdigest()[:16]}" if self.folder else self.store_dir
+        return f"{root}/{name}"
+
+    def database(self) -> str:
+        """Lasting tables that every yearly delivery of the folder's rows was loaded into, in order of year."""
+        def build():
+            path = f"{self.store_dir}/database"
+            load_by_year(self.spark, {name: self.raw(name) for name in BASE_TABLES}, path)
+            return path
+        return self._memo("database", build)
+
     # -- cleaned and derived tables ---------------------------------------------------
     def _memo(self, key: str, build) -> DataFrame:
         if key not in self._frames:
@@ -116,10 +134,9 @@ class Lab:
     def master(self) -> DataFrame:
         """The stored master table, partitioned by hour, so a job on one hour reads that hour only."""
         def build():
-            path = f"{self.store_dir}/master"
             rows = master_ops.master_analytical(self.clean_readings(), self.dimension())
             # Rebalancing gathers each hour into few files and splits the large hours.
-            rows.hint("rebalance", "time_point_hours").write.partitionBy("time_point_hours").parquet(path)
+            path = replace_table(rows.hint("rebalance", "time_point_hours"), self.lasting("master"), ["time_point_hours"])
             # The schema keeps the hour partition column a bigint (inference would make it int).
             return self.spark.read.schema(MASTER_SCHEMA).parquet(path).select(*master_ops.MASTER_COLUMNS)
         return self._memo("master", build)
@@ -141,9 +158,8 @@ class Lab:
     def summary(self) -> DataFrame:
         """The stored formulation summary."""
         def build():
-            path = f"{self.store_dir}/summary"
-            master_ops.formulation_summary(self.dimension(), self.clean_readings()).write.parquet(path)
-            return self.spark.read.parquet(path)
+            rows = master_ops.formulation_summary(self.dimension(), self.clean_readings())
+            return self.spark.read.parquet(replace_table(rows, self.lasting("summary")))
         return self._memo("summary", build)
 
     def burst(self) -> DataFrame:

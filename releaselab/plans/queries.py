@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from releaselab.operators import audit, comparison, dashboard, reports, series, statistics
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
-from releaselab.session import new_run_dir
 from releaselab.sources.csv_io import read_master_csv, write_csv
 from releaselab.sources.raw import BASE_TABLES
+from releaselab.sources.versions import replace_table, replace_version
 
 
 def _lab(spark: SparkSession, folder: str) -> Lab:
@@ -124,10 +124,13 @@ def valid_measurements(spark, folder):
 
 
 def master_analytical(spark, folder, output: str | None = None):
-    """The stored master table, which the statistics and panels read; ``output`` names a new folder for a copy."""
+    """Store the master table, which the statistics and panels read, in place of the version before.
+
+    ``output`` names a table for a copy, which is replaced likewise.
+    """
     master = _lab(spark, folder).master()
     if output:
-        master.hint("rebalance", "time_point_hours").write.partitionBy("time_point_hours").parquet(output)
+        replace_table(master.hint("rebalance", "time_point_hours"), output, ["time_point_hours"])
     return master
 
 
@@ -137,10 +140,10 @@ def master_preview(spark, folder, n: int = 5):
 
 
 def formulation_summary(spark, folder, output: str | None = None):
-    """The stored formulation summary; ``output`` names a new folder for a copy."""
+    """Store the formulation summary in place of the version before; ``output`` names a table for a copy."""
     summary = _lab(spark, folder).summary()
     if output:
-        summary.write.parquet(output)
+        replace_table(summary, output)
     return summary
 
 
@@ -167,10 +170,9 @@ def valid_batch_params(spark, folder):
 
 
 def master_csv_export(spark, folder, output: str | None = None):
-    """Write the master table as headed UTF-8 CSV and read it back with its schema."""
+    """Write the master table as headed UTF-8 CSV, in place of the version before, and read it back with its schema."""
     lab = _lab(spark, folder)
-    path = output or new_run_dir(spark, "master_csv")
-    write_csv(lab.master(), path)
+    path = replace_version(spark, output or lab.lasting("master_csv"), lambda path: write_csv(lab.master(), path))
     return read_master_csv(spark, path)
 
 

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releaselab.operators import dashboard
-from releaselab.operators.loads import ACCEPTED, CONFLICT, INVALID, ORPHAN, SPECS, store_load
+from releaselab.operators.loads import ACCEPTED, CONFLICT, INVALID, ORPHAN, SPECS, delivery_year, delivery_years, store_load
+from releaselab.operators.master import master_analytical, version_changes
 from releaselab.plans import queries as q
 from releaselab.plans.lab import Lab
 from releaselab.session import new_run_dir
 from releaselab.sources.raw import BASE_TABLES, read_raw
+from releaselab.sources.versions import current_version, replace_table
 
 Step = tuple[str, Callable[[], DataFrame]]
 
@@ -44,14 +46,16 @@ def database_build(spark: SparkSession, folder: str) -> DataFrame:
     """Load polymers, formulations, batches and readings in dependency order.
 
     Each table is validated against its rules and its already stored
-    parent table, and stored with insert-or-ignore semantics. Returns per
-    table how many distinct incoming rows were accepted, invalid, in key
-    conflict or orphaned, and how many raw rows arrived.
+    parent table, and its accepted rows are stored in place of the version
+    before. Returns per table how many distinct incoming rows were accepted,
+    invalid, in key conflict or orphaned, how many raw rows arrived, and where
+    the stored version lies.
     """
     lab = Lab.of(spark, folder)
     frames = []
     for number, name in enumerate(BASE_TABLES, start=1):
         report = lab.report(name)
+        path = replace_table(lab.accepted(name), lab.lasting(name))
         status = F.col("status")
         frames.append(report.agg(
             F.sum("copies").alias("incoming_rows"),
@@ -60,10 +64,41 @@ def database_build(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(status == INVALID, 1)).alias("invalid"),
             F.count(F.when(status == CONFLICT, 1)).alias("conflict"),
             F.count(F.when(status == ORPHAN, 1)).alias("orphan"),
-        ).select(F.lit(number).alias("step_no"), F.lit(name).alias("table_name"), "*"))
+        ).select(F.lit(number).alias("step_no"), F.lit(name).alias("table_name"), "*", F.lit(path).alias("path")))
     return reduce(DataFrame.unionByName, frames)
 
 
+def database_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the folder's rows into lasting tables as yearly deliveries; orphans wait until their parent is stored.
+
+    Returns every stored row with the year it was delivered in and the year of
+    the delivery that stored it.
+    """
+    database = Lab.of(spark, folder).database()
+    return reduce(DataFrame.union, [
+        spark.read.parquet(f"{database}/{name}").select(
+            F.lit(name).alias("table_name"), F.col(SPECS[name].id_col).alias("row_id"), delivery_year().alias("delivery"), "stored_in")
+        for name in BASE_TABLES])
+
+
+def master_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored master table after every yearly delivery; returns what each version added and changed.
+
+    A version has the readings stored by the end of its year, and their
+    ``measurement_id``. Readers find the version before until the new one is complete.
+    """
+    lab = Lab.of(spark, folder)
+    database, changes = lab.database(), []
+    table = f"{database}/master"
+    for year in delivery_years({name: lab.raw(name) for name in BASE_TABLES}):
+        so_far = Lab(spark, stored={name: spark.read.parquet(f"{database}/{name}").where(F.col("stored_in") <= year) for name in BASE_TABLES})
+        version = replace_table(master_analytical(so_far.clean_readings(), so_far.dimension(), "measurement_id"), table, number=year)
+        before = current_version(spark, table, before=year)
+        changes.append(version_changes(spark.read.parquet(version), spark.read.parquet(before) if before else None)
+                       .select(F.lit(year).cast("bigint").alias("delivery"), "*"))
+    return reduce(DataFrame.union, changes)
+
+
 def store_database(spark: SparkSession, folder: str, database: str,
                    fail_on_orphans: bool = True) -> dict[str, dict[str, int]]:
     """Load a folder of raw tables into the lasting tables under ``database``, parents first.
