@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releaselab.operators import audit, comparison, dashboard, reports, series, statistics
+from releaselab.operators import audit, comparison, dashboard, production, reports, series, statistics
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
 from releaselab.sources.csv_io import read_master_csv, write_csv
@@ -425,3 +425,25 @@ def assign_measurement_ids(spark, folder, start_after: int = 0):
 
 def fit_release_kinetics(spark, folder):
     return series.fit_release_kinetics(_lab(spark, folder).valid_measurements())
+
+
+# -- watching production ---------------------------------------------------------------------------
+
+def solvent_variants(spark, folder):
+    return production.solvent_variants(_lab(spark, folder).accepted("formulations"))
+
+
+def failure_streaks(spark, folder):
+    return production.failure_streaks(*_production_tables(_lab(spark, folder)))
+
+
+def release_outliers(spark, folder, threshold: float = 3.5):
+    return production.release_outliers(_lab(spark, folder).valid_measurements(), threshold)
+
+
+def retest_sample(spark, folder, size: int = 20, seed: int = 0):
+    return production.retest_sample(*_production_tables(_lab(spark, folder)), size, seed)
+
+
+def _production_tables(lab: Lab) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return lab.accepted("batches"), lab.accepted("formulations"), lab.accepted("polymers")
