@@ -445,5 +445,10 @@ def retest_sample(spark, folder, size: int = 20, seed: int = 0):
     return production.retest_sample(*_production_tables(_lab(spark, folder)), size, seed)
 
 
+def variance_components(spark, folder):
+    lab = _lab(spark, folder)
+    return production.variance_components(lab.report("release_profiles"), lab.accepted("batches"), lab.accepted("formulations"))
+
+
 def _production_tables(lab: Lab) -> tuple[DataFrame, DataFrame, DataFrame]:
     return lab.accepted("batches"), lab.accepted("formulations"), lab.accepted("polymers")
