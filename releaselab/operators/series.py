@@ -1,11 +1,12 @@
 """Per-batch release series: ordering, monotonic repair, schedules, models and fits.
 
 A few batches are probed densely (the reference batch holds about a tenth
-of all readings), so nothing here puts a whole batch series in one task
-unless the computation is an inherently sequential recurrence:
+of all readings), so nothing here puts a whole batch series in one task:
 
 * positions and running maxima use a range-partitioned sort, per-chunk
   results and a small table of chunk carries (a distributed prefix scan);
+* the bumped repair, where each value depends on the one before it, first
+  finds where each chunk leads from any value, then repairs all chunks at once;
 * the kinetic fit pre-aggregates readings to one row per (polymer, hour,
   concentration) before the per-polymer solver runs.
 """
@@ -94,49 +95,138 @@ _BUMP_SCHEMA = T.StructType([
 _UNITS = 10 ** 6  # exact decimal arithmetic in millionths
 
 
-def _bump_partition(batches, bump_units: int, cap_units: int):
-    """Run the recurrence over a partition sorted by (batch, hours, reading id).
+def _lifted(previous, bump: int, cap: int):
+    """The previous repaired value plus the bump, rounded half away from zero to 2 dp (10,000 millionths) and capped."""
+    return np.minimum(cap, (previous + bump + 5_000) // 10_000 * 10_000)
 
-    State (previous batch and repaired value) carries across Arrow batches, so
-    each partition is one ordered pass with no per-group overhead.
+
+def _repaired(values: list[int], previous: int | None, bump: int, cap: int) -> list[int]:
+    """The recurrence over a batch's next values; ``previous`` is None at the start of a batch."""
+    out = []
+    for x in values:
+        if previous is None or x >= previous:
+            previous = x
+        else:
+            previous = min(cap, (previous + bump + 5_000) // 10_000 * 10_000)
+        out.append(previous)
+    return out
+
+
+def _units(pdf: pd.DataFrame) -> np.ndarray:
+    return np.rint(pdf["cumulative_release_pct"].to_numpy() * _UNITS).astype(np.int64)
+
+
+def _batch_runs(ids: np.ndarray) -> list[tuple[int, int]]:
+    """First and next-to-last row of each run of equal batch ids."""
+    edges = [0, *(np.flatnonzero(np.diff(ids)) + 1).tolist(), len(ids)]
+    return list(zip(edges, edges[1:]))
+
+
+class _Outcomes:
+    """Where a stretch of one batch's readings leads, for every value that may come before it.
+
+    After the first reading, the repaired value is the reading itself or a lifted
+    value, which has 2 dp, so these are all cases (the reading comes first). Cases
+    soon meet: each reading takes up all those below it, and lifted ones end at the cap.
     """
-    prev_batch, prev = None, None
-    for pdf in batches:
-        ids = pdf["batch_id"].to_numpy()
-        vals = np.rint(pdf["cumulative_release_pct"].to_numpy() * _UNITS).astype(np.int64)
-        out = np.empty_like(vals)
-        for i, (b, x) in enumerate(zip(ids.tolist(), vals.tolist())):
-            if b != prev_batch or x >= prev:
-                y = x
-            else:
-                # Previous repaired value plus the bump, rounded half away
-                # from zero to 2 dp (10,000 millionths), then capped.
-                y = min(cap_units, (prev + bump_units + 5_000) // 10_000 * 10_000)
-            out[i] = y
-            prev_batch, prev = b, y
-        res = pdf[["measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct"]].copy()
-        res["repaired_pct"] = out / _UNITS
-        res["changed"] = out != vals
-        yield res
 
+    def __init__(self, batch_id: int, first: int, goes_on: bool, bump: int, cap: int):
+        self.batch_id, self.first, self.bump, self.cap = batch_id, first, bump, cap
+        lifted = _lifted_values(cap) if goes_on else []
+        self.values = np.array([first, *lifted], np.int64)
+        self.case = np.arange(len(self.values))
+
+    def follow(self, readings: np.ndarray) -> None:
+        for start in range(0, len(readings), 512):
+            stretch = readings[start:start + 512].tolist()
+            if len(self.values) == 1:
+                self.values[0] = _repaired(stretch, int(self.values[0]), self.bump, self.cap)[-1]
+                continue
+            for x in stretch:
+                self.values = np.where(x >= self.values, x, _lifted(self.values, self.bump, self.cap))
+            self.values, merged = np.unique(self.values, return_inverse=True)
+            self.case = merged[self.case]
+
+    def row(self, chunk: int) -> tuple:
+        """The cases in runs of equal outcome: the first case of each run, and its outcome."""
+        ends = self.values[self.case]
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(ends)) + 1])
+        return self.batch_id, chunk, self.first, starts.tolist(), ends[starts].tolist()
+
+
+def _lifted_values(cap: int) -> np.ndarray:
+    return np.append(np.arange(0, cap, 10_000), cap)
 
-def repair_monotonic_bumped(readings: DataFrame, bump: float = 0.3, cap: float = 100.0) -> DataFrame:
-    """Lift each dip to the previous repaired value plus ``bump`` (2 dp, half away from zero, capped).
 
-    A sequential recurrence per batch: readings are hash-partitioned by batch,
-    sorted within partitions, and each partition is scanned once in an
-    Arrow-batched ``mapInPandas`` pass.
+def _values_before_chunks(chunks: DataFrame, bump: int, cap: int) -> dict[int, int]:
+    """The repaired value before each chunk whose first batch began in an earlier chunk.
+
+    Only the first and the last batch of a chunk can reach over its ends. Each passes
+    on its outcomes, which are then chained per batch. One number per chunk returns.
     """
-    bump_units = int(round(bump * _UNITS))
-    cap_units = int(round(cap * _UNITS))
+    def ends(batches):
+        chunk, first, last = None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids, values = pdf["batch_id"].to_numpy(), _units(pdf)
+            runs = _batch_runs(ids)
+            for start, end in sorted({runs[0], runs[-1]}):
+                known = next((o for o in (first, last) if o and o.batch_id == ids[start]), None)
+                if known:
+                    known.follow(values[start:end])
+                elif first is None and start == 0:
+                    chunk = int(pdf["__chunk"].iloc[0])
+                    first = _Outcomes(int(ids[0]), int(values[0]), True, bump, cap)
+                    first.follow(values[1:end])
+                elif end == len(ids):
+                    last = _Outcomes(int(ids[start]), int(values[start]), False, bump, cap)
+                    last.follow(values[start + 1:end])
+        rows = [o.row(chunk) for o in (first, last) if o]
+        yield pd.DataFrame(rows, columns=["batch_id", "chunk", "first", "cases", "outcomes"])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        before, found = None, []
+        for row in pdf.sort_values("chunk").itertuples(index=False):
+            if before is not None:
+                found.append((row.chunk, before))
+            kept = before is None or row.first >= before
+            case = 0 if kept else 1 + np.searchsorted(_lifted_values(cap), _lifted(before, bump, cap))
+            before = int(row.outcomes[np.searchsorted(row.cases, case, side="right") - 1])
+        return pd.DataFrame(found, columns=["chunk", "before"])
+
+    outcomes = chunks.select("batch_id", "cumulative_release_pct", "__chunk").mapInPandas(
+        ends, "batch_id long, chunk int, first long, cases array<long>, outcomes array<long>")
+    return {r.chunk: r.before for r in outcomes.groupBy("batch_id").applyInPandas(chain, "chunk int, before long").collect()}
 
-    def fn(batches):
-        return _bump_partition(batches, bump_units, cap_units)
 
-    return (readings.select("measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct")
-            .repartition("batch_id")
-            .sortWithinPartitions("batch_id", "time_point_hours", "measurement_id")
-            .mapInPandas(fn, _BUMP_SCHEMA))
+def repair_monotonic_bumped(readings: DataFrame, bump: float = 0.3, cap: float = 100.0) -> DataFrame:
+    """Lift each dip to the previous repaired value plus ``bump`` (2 dp, half away from zero, capped).
+
+    Every value depends on the one before it, yet a long batch is spread over
+    range-partitioned chunks: a first pass finds where each chunk leads from any
+    value before it, which gives the value that each chunk starts from.
+    """
+    bump_units, cap_units = int(round(bump * _UNITS)), int(round(cap * _UNITS))
+    chunks = (_chunked(readings.select("measurement_id", "batch_id", "time_point_hours", "cumulative_release_pct"), "batch_id", ORDER)
+              .sortWithinPartitions("batch_id", *ORDER))
+    before = _values_before_chunks(chunks, bump_units, cap_units)
+
+    def repair(batches):
+        batch_id, previous = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids, values = pdf["batch_id"].to_numpy(), _units(pdf)
+            if batch_id is None:
+                batch_id, previous = ids[0], before.get(int(pdf["__chunk"].iloc[0]))
+            out = []
+            for start, end in _batch_runs(ids):
+                out += _repaired(values[start:end].tolist(), previous if ids[start] == batch_id else None, bump_units, cap_units)
+                batch_id, previous = ids[start], out[-1]
+            yield pdf.drop(columns="__chunk").assign(repaired_pct=np.array(out) / _UNITS, changed=np.array(out) != values)
+
+    return chunks.mapInPandas(repair, _BUMP_SCHEMA)
 
 
 def measurement_schedule(clean_batches: DataFrame, clean_readings: DataFrame, grid=TIME_GRID) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releaselab.operators import audit, comparison, dashboard, production, reports, series, statistics
+from releaselab.operators import audit, comparison, dashboard, neighbours, production, reports, series, statistics
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
 from releaselab.sources.csv_io import read_master_csv, write_csv
@@ -450,5 +450,15 @@ def variance_components(spark, folder):
     return production.variance_components(lab.report("release_profiles"), lab.accepted("batches"), lab.accepted("formulations"))
 
 
+def endpoint_change_points(spark, folder):
+    lab = _lab(spark, folder)
+    return production.endpoint_change_points(
+        lab.burst().join(lab.dimension().select("batch_id", "batch_date", "polymer_name"), "batch_id"))
+
+
+def similar_recipes(spark, folder, k: int = 5):
+    return neighbours.similar_recipes(_lab(spark, folder).accepted("formulations"), k)
+
+
 def _production_tables(lab: Lab) -> tuple[DataFrame, DataFrame, DataFrame]:
     return lab.accepted("batches"), lab.accepted("formulations"), lab.accepted("polymers")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -42,6 +44,24 @@ def test_positions_and_running_maxima_equal_plain_windows(spark, many_chunks, re
         spark.conf.unset("spark.sql.exchange.reuse")
 
 
+@pytest.mark.parametrize(("top", "bump"), [(10000, 0.3), (3000, 0.01), (6000, 0.0), (10000, 7.125)])
+def test_bumped_repair_goes_on_over_chunks(spark, many_chunks, top, bump):
+    """A long batch among short ones, with values of up to 4 decimals, some of which a chunk ends on."""
+    rows = spark.range(0, 6000, numPartitions=5).select(
+        F.col("id").alias("measurement_id"), F.when(F.col("id") % 4 > 0, 50).otherwise(F.col("id") % 100).cast("long").alias("batch_id"),
+        (F.pmod(F.xxhash64("id"), F.lit(7000)) / 100).alias("time_point_hours"),
+        F.round(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(top * 100)) / 10000, 4).alias("cumulative_release_pct"))
+    want, last = {}, {}
+    for r in sorted(rows.collect(), key=lambda r: (r.batch_id, r.time_point_hours, r.measurement_id)):
+        value, before = Decimal(repr(r.cumulative_release_pct)), last.get(r.batch_id)
+        if before is not None and value < before:
+            value = min(Decimal(100), (before + Decimal(repr(bump))).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        last[r.batch_id] = value
+        want[r.measurement_id] = float(value), float(value) != r.cumulative_release_pct
+    got = series.repair_monotonic_bumped(rows, bump)
+    assert {r.measurement_id: (r.repaired_pct, r.changed) for r in got.collect()} == want
+
+
 def test_late_readings_ignore_clock_changes(spark):
     readings = spark.createDataFrame([(1, 7, 10.0, "2024-03-28 00:00:00")], "measurement_id long, batch_id long, time_point_hours double, created_at string")
     batches = spark.createDataFrame([(7, "2024-03-10")], "batch_id long, d string").select("batch_id", F.to_date("d").alias("batch_date"))
