@@ -7,17 +7,18 @@
    coordinates, every further round serves one coordinate alone, so none stays
    empty. Coordinates of two sketches agree as often as their sets overlap
    (share of the union), with concentration as for independent samples.
-2. Texts with equal sets form one node. ``BAND`` neighbouring coordinates make a
-   band; nodes that agree on a band meet in a bucket.
+2. Texts with equal sets form one node. Neighbouring coordinates make a band;
+   nodes that agree on a band meet in a bucket. The lower the threshold, the fewer
+   coordinates a band has.
 3. Buckets are compared in blocks of bounded size, with the full sets at hand.
    Each pair is looked at in the first band it shares only, and confirmed on the
    full sets unless its nodes are connected already. Only links of a spanning
    forest leave a block, never all pairs.
 4. Connected components of the confirmed links are the groups.
 
-At a similarity of 0.75 a pair misses all 32 bands once in 190,000 cases; a pair
-whose sketches agree on under ``LEAST_AGREEMENT`` of the coordinates (six
-standard deviations below 0.75) isn't compared further.
+A pair at the threshold misses all bands in one of 100,000 cases at most (at 0.75,
+with 32 bands of four, in one of 190,000). A pair whose sketches agree on a share of
+coordinates six standard deviations below the threshold isn't compared further.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ from releaselab.llm.words import mix, slices, word_hashes
 
 WORDS = 5
 COORDINATES = 128
-BAND = 4
-LEAST_AGREEMENT = 0.52
+#: Highest chance that a pair at the threshold shares no band.
+MISSED = 1e-5
 #: Most nodes and shingles of a bucket in one block, on average.
 BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 21
 _EMPTY = np.uint64((1 << 64) - 1)
@@ -79,15 +80,25 @@ def sketches(values: np.ndarray, bounds: np.ndarray, coordinates: int = COORDINA
     return mix(out).astype(np.uint32).reshape(n, coordinates)
 
 
-def _band_keys(sketch: np.ndarray) -> np.ndarray:
-    bands = sketch.reshape(len(sketch), -1, BAND).astype(np.uint64)
+def band_size(threshold: float, coordinates: int = COORDINATES) -> int:
+    """Coordinates in a band: the largest power of two that keeps the chance of a missed pair."""
+    size = coordinates
+    while (1 - threshold ** size) ** (coordinates // size) > MISSED:
+        if size == 1:
+            raise ValueError(f"{coordinates} coordinates are too few for a threshold of {threshold}")
+        size //= 2
+    return size
+
+
+def _band_keys(sketch: np.ndarray, size: int) -> np.ndarray:
+    bands = sketch.reshape(len(sketch), -1, size).astype(np.uint64)
     keys = np.arange(bands.shape[1], dtype=np.uint64) * _STEP
-    for i in range(BAND):
+    for i in range(size):
         keys = mix(keys + bands[:, :, i] + _STEP)
     return keys
 
 
-def _signatures(id_at: int, with_sets: bool):
+def _signatures(band: int, with_sets: bool):
     """Arrow batches of (id, text) to nodes: bands of every text, or sketches and sets."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +116,7 @@ def _signatures(id_at: int, with_sets: bool):
                         pa.array([values[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary()),
                     ], ["node", "sketch", "shingles"])
                 else:
-                    keys = _band_keys(sketch)
+                    keys = _band_keys(sketch, band)
                     bands = pa.ListArray.from_arrays(
                         np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.view(np.int64).ravel())
                     yield pa.RecordBatch.from_arrays(
@@ -115,6 +126,9 @@ def _signatures(id_at: int, with_sets: bool):
 
 def _links(threshold: float):
     """Rows of blocks, together by (bucket, low, high), to links of a spanning forest per block."""
+    size = band_size(threshold)
+    least_agreement = threshold - 6 * (threshold * (1 - threshold) / COORDINATES) ** 0.5
+
     def block(band: int, low: int, high: int, rows: list[tuple]) -> Iterator[tuple[int, int]]:
         nodes = [r[0] for r in rows]
         side = np.array([r[1] for r in rows])
@@ -127,9 +141,9 @@ def _links(threshold: float):
                 others = others[side[i + 1:] != side[i]]
             same = sketch[others] == sketch[i]
             agreed = same.mean(1)
-            others, same, agreed = (x[agreed >= LEAST_AGREEMENT] for x in (others, same, agreed))
+            others, same, agreed = (x[agreed >= least_agreement] for x in (others, same, agreed))
             if len(others):
-                first = same.reshape(len(others), -1, BAND).all(2).argmax(1)
+                first = same.reshape(len(others), -1, size).all(2).argmax(1)
                 pairs += [(-a, i, j) for a, j, f in zip(agreed, others, first, strict=True) if f == band]
         root = list(range(len(rows)))
 
@@ -178,10 +192,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, id_col: str = "doc
     Repeated rows are copies of each other; a null id is never a component's id
     unless all ids of the component are null. Other columns of ``docs`` are ignored.
     """
+    band = band_size(threshold)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = checkpointed(texts.mapInArrow(
-        _signatures(0, False), f"id {id_type}, n_shingles long, node long, bands array<long>"))
+        _signatures(band, False), f"id {id_type}, n_shingles long, node long, bands array<long>"))
 
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"))
@@ -198,7 +213,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, id_col: str = "doc
     met = checkpointed(places.join(buckets, ["bucket", "band"]).select("bucket", "band", "blocks", "node", "id"))
 
     sets = (texts.join(met.select("id").distinct(), texts["id"].eqNullSafe(met["id"]), "left_semi")
-            .mapInArrow(_signatures(0, True), "node long, sketch binary, shingles binary")
+            .mapInArrow(_signatures(band, True), "node long, sketch binary, shingles binary")
             .dropDuplicates(["node"]))
     own = F.pmod(F.xxhash64("node", "bucket"), F.col("blocks")).cast("int")
     blocks = (met.select("bucket", "band", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
