@@ -64,7 +64,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_in_two_deliveries(docs: DataFrame) -> repeated_lines.LineIndex:
     """A line index of documents that arrive in two deliveries, dealt by a hash of their id."""
-    index = repeated_lines.LineIndex(shards=int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    index = repeated_lines.index_for(docs)
     for delivery in (0, 1):
         index = repeated_lines.add_documents(index, docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == delivery))
     return index

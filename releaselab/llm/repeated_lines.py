@@ -31,6 +31,8 @@ from releaselab.llm.words import SPACES, mix
 
 LEAST_LENGTH = 20
 LEAST_DOCUMENTS = 3
+#: Lines in one shard of an index, at most.
+SHARD_LINES = 1 << 21
 _SLOTS = 4
 
 
@@ -107,6 +109,17 @@ class LineIndex:
     segments: tuple[Segment, ...] = ()
 
 
+def index_for(docs: DataFrame, text_col: str = "text") -> LineIndex:
+    """An empty index with room for all lines of ``docs``, however short they are.
+
+    It has a shard per shuffle partition, and more where these would hold over ``SHARD_LINES``.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    # Shorter lines have no key.
+    lines = size // (LEAST_LENGTH + 1)
+    return LineIndex(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-lines // SHARD_LINES)))
+
+
 def line_key(line: bytes) -> bytes | None:
     """What equal lines share: a hash of the line without outer white space, A-Z lowered; None for short lines."""
     line = line.strip(SPACES).lower()

@@ -47,7 +47,7 @@ def test_one_row_stays_where_rows_repeat_or_have_no_id(make_docs):
     assert exact_duplicates(make_docs([])).count() == 0
 
 
-def plain_components(rows):
+def plain_components(rows, percent=75):
     sets = {}
     for i, text in rows:
         words = (text or "").encode().lower().split()
@@ -59,13 +59,14 @@ def plain_components(rows):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                if both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
                     label[a] = label[b] = min(label[a], label[b])
                     changed = True
     return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
-def test_near_duplicates_equal_all_comparisons(make_docs, odd_texts):
+@pytest.mark.parametrize("percent", [30, 50, 75, 90, 100])
+def test_near_duplicates_equal_all_comparisons(make_docs, odd_texts, percent):
     pick = random.Random(3)
     texts = list(odd_texts)
     for _ in range(6):  # chains of copies, each with a few more words changed
@@ -74,11 +75,20 @@ def test_near_duplicates_equal_all_comparisons(make_docs, odd_texts):
             for _ in range(2):
                 words[pick.randrange(len(words))] = f"u{pick.randrange(10**6)}"
             texts.append(" ".join(words))
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(make_docs(texts)).collect()}
-    assert got == plain_components(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(make_docs(texts), percent / 100).collect()}
+    assert got == plain_components(enumerate(texts), percent)
+
+
+def test_no_documents_have_no_near_duplicates(make_docs):
     assert near.near_duplicates(make_docs([])).count() == 0
 
 
+def test_bands_follow_the_threshold(make_docs):
+    assert [near.band_size(t) for t in (0.3, 0.5, 0.75, 0.95, 1.0)] == [1, 2, 4, 8, 128]
+    with pytest.raises(ValueError, match="too few"):
+        near.near_duplicates(make_docs([]), 0.05)
+
+
 def test_large_buckets_are_split_into_blocks(make_docs, monkeypatch):
     monkeypatch.setattr(near, "BLOCK_NODES", 8)
     pick = random.Random(9)
@@ -159,6 +169,14 @@ def test_removed_documents_leave_no_trace(spark, make_docs, lined):
         assert held == len(live)
 
 
+def test_shards_grow_with_the_text(spark, make_docs, monkeypatch):
+    docs = make_docs([(1, "x" * 2100), (2, None)])
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lines.index_for(docs).shards == lines.index_for(make_docs([])).shards == shuffled
+    monkeypatch.setattr(lines, "SHARD_LINES", 3)
+    assert lines.index_for(docs).shards == 34
+
+
 def test_no_documents_have_no_repeated_lines(make_docs):
     assert lines.drop_repeated_lines(make_docs([]), index_of(make_docs([]))).count() == 0
 
