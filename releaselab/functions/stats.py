@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from releaselab.session import checkpoint_dir
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -61,17 +63,35 @@ def score_rank(df: DataFrame, score: str, partition: list[str] | None = None,
             .drop("__ahead", *[f"__r_{c}" for c in part + [score]]))
 
 
+def dealt_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Range-partition by ``order`` and tag each row with its chunk (range partition) id.
+
+    The boundaries come from a sample, so they may differ each time the rows are
+    dealt. The tagged rows are therefore written once, and every later step reads
+    the same chunks.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("__chunk", F.spark_partition_id()).checkpoint()
+
+
 def order_positions(df: DataFrame, score: str, tiebreak: str, name: str = "position",
                     partition: list[str] | None = None) -> DataFrame:
     """Unshared positions 1..n by descending score (NULLs last), ties by ``tiebreak`` ascending.
 
     With ``partition`` each of its groups is numbered on its own.
 
-    Distributed form of a global row_number: the number of rows with a
-    better score comes from the small table of distinct scores; within one
-    score a window partitioned by the score orders the tied rows.
+    Each range of sorted rows numbers its own rows and adds the number of rows
+    in earlier ranges, so equal or missing scores spread over many tasks.
     """
-    ranked = score_rank(df, score, partition, "__rank")
-    w = Window.partitionBy(*(partition or []), score).orderBy(F.col(tiebreak).asc())
-    return (ranked.withColumn(name, (F.col("__rank") + F.row_number().over(w) - 1).cast("bigint"))
-            .drop("__rank"))
+    groups = partition or []
+    order = [F.col(score).desc_nulls_last(), F.col(tiebreak).asc()]
+    rows = dealt_in_order(df, [*map(F.col, groups), *order])
+    own = F.row_number().over(Window.partitionBy("__chunk", *groups).orderBy(*order))
+    earlier = Window.partitionBy(*groups).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("__chunk", *groups).agg(F.count(F.lit(1)).alias("__n"))
+              .select(*[F.col(c).alias(f"__at_{c}") for c in ("__chunk", *groups)],
+                      F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    same = [F.col(c).eqNullSafe(F.col(f"__at_{c}")) for c in ("__chunk", *groups)]
+    return (rows.withColumn("__own", own).join(before, same)
+            .withColumn(name, (F.col("__before") + F.col("__own")).cast("bigint"))
+            .select(*df.columns, name))

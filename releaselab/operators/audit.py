@@ -68,17 +68,21 @@ def key_text(cols: tuple[str, ...]):
 
 
 def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key values held by two or more incoming rows, per table and unique key."""
+    """Key values held by two or more incoming rows, per table and unique key.
+
+    Only the rows of repeated keys are compared as a whole.
+    """
     frames = []
     for name, df in tables.items():
         spec = SPECS[name]
         for key in spec.keys:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-            # Count distinct whole rows exactly: collapse identical rows first.
-            rows = df.where(present).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("__n"))
+            repeated = df.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2")
+            rows = (df.join(repeated.select(*key), list(key), "left_semi")
+                    .groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("__n")))
             g = rows.groupBy(*key).agg(F.sum("__n").alias("row_count"),
                                        F.count(F.lit(1)).alias("distinct_rows"))
-            frames.append(g.where(F.col("row_count") >= 2).select(
+            frames.append(g.select(
                 F.lit(name).alias("table_name"), F.lit(key_name(key)).alias("key_name"),
                 key_text(key).alias("key_value"), F.col("row_count").cast("bigint").alias("row_count"),
                 F.col("distinct_rows").cast("bigint").alias("distinct_rows")))

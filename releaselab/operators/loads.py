@@ -168,9 +168,15 @@ DEFAULTS = {
 }
 
 
-def fill_omitted_columns(delivery: DataFrame, spec: TableSpec) -> DataFrame:
-    """The delivery with each column that its files lack set to the default; nulls that were sent stay."""
-    missing = {c: F.lit(v) for c, v in DEFAULTS.get(spec.name, {}).items() if c not in delivery.columns}
+def fill_omitted_columns(delivery: DataFrame, spec: TableSpec, loaded_at: str | None = None) -> DataFrame:
+    """The delivery with each column that its files lack set to the default; nulls that were sent stay.
+
+    An omitted ``created_at`` becomes ``loaded_at``, the time of the load as
+    'yyyy-MM-dd HH:mm:ss'. Keep that time when a load is repeated: its rows are
+    then recognised as stored.
+    """
+    defaults = DEFAULTS.get(spec.name, {}) | ({"created_at": loaded_at} if loaded_at else {})
+    missing = {c: F.lit(v) for c, v in defaults.items() if c not in delivery.columns}
     return delivery.withColumns(missing).select(*spec.columns)
 
 

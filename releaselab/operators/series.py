@@ -21,21 +21,15 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from releaselab.functions.labels import TIME_GRID
+from releaselab.functions.stats import dealt_in_order
 from releaselab.session import checkpoint_dir
 
 ORDER = ("time_point_hours", "measurement_id")
 
 
 def _chunked(df: DataFrame, group: str, order: tuple[str, ...]) -> DataFrame:
-    """Range-partition by (group, order) and tag each row with its chunk (range partition) id.
-
-    The boundaries come from a sample, so they may differ each time the rows are
-    dealt. The tagged rows are therefore written once, and every later step reads
-    the same chunks.
-    """
-    checkpoint_dir(df.sparkSession)
-    return (df.repartitionByRange(F.col(group), *[F.col(c) for c in order])
-            .withColumn("__chunk", F.spark_partition_id()).checkpoint())
+    """Rows dealt to range chunks by (group, order), with the chunk's id."""
+    return dealt_in_order(df, [F.col(c) for c in (group, *order)])
 
 
 def positions_in_group(df: DataFrame, group: str, order: tuple[str, ...] = ORDER,
@@ -65,6 +59,35 @@ def batch_profile(readings: DataFrame, batch_id: int = 1) -> DataFrame:
         "measurement_id", "position", "time_point_hours", "cumulative_release_pct")
 
 
+def batch_release_times(measurements: DataFrame, levels: tuple[int, ...] = (50, 80), until: float = 48.0) -> DataFrame:
+    """Per batch: the first hour at which its curve reaches each level, and its dissolution efficiency.
+
+    The curve joins a batch's readings by straight lines. The efficiency is the area
+    under it from hour 0 to ``until``, divided by ``until``; batches without a reading
+    at both ends have none. Each chunk of readings takes the last reading of the
+    chunk before it, so a densely probed batch spreads over many tasks.
+    """
+    v, h = F.col("cumulative_release_pct"), F.col("time_point_hours")
+    rows = _chunked(measurements.select("batch_id", "time_point_hours", "cumulative_release_pct"), "batch_id", ORDER[:1])
+    reading = F.struct(h.alias("h"), v.alias("v"))
+    last = rows.groupBy("batch_id", "__chunk").agg(F.max(reading).alias("last"))
+    chunks = Window.partitionBy("batch_id").orderBy("__chunk")
+    before = last.select("batch_id", "__chunk", F.lag("last").over(chunks).alias("before"))
+    inside = Window.partitionBy("batch_id", "__chunk").orderBy("time_point_hours")
+    rows = (rows.withColumn("own", F.lag(reading).over(inside)).join(before, ["batch_id", "__chunk"])
+            .withColumn("p", F.coalesce("own", "before")))
+    ph, pv = F.col("p.h"), F.col("p.v")
+
+    def reached(level: int):
+        crossing = F.least(h, ph + (level - pv) / (v - pv) * (h - ph))
+        return F.min(F.when(v >= level, F.when(pv < level, crossing).otherwise(h)))
+
+    area = F.sum(F.when(h <= until, (h - ph) * (v + pv) / 2))
+    whole = F.max(h == 0) & F.max(h == until)
+    return rows.groupBy("batch_id").agg(
+        *[reached(level).alias(f"t{level}_hours") for level in levels], F.when(whole, area / until).alias("efficiency_pct"))
+
+
 def repair_monotonic(readings: DataFrame) -> DataFrame:
     """Raise each dip to the running maximum of its batch; flag changed readings.
 

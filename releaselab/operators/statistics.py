@@ -9,7 +9,7 @@ quantiles use ``percentile``, whose state is one counter per distinct value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -118,13 +118,43 @@ def polymer_correlations(e: DataFrame, slows_below: float = -0.3, positive_above
 
 
 def correlation_matrix(e: DataFrame, cols=MATRIX_COLUMNS) -> DataFrame:
-    """Lower triangle and diagonal of pairwise-complete Pearson correlations, in one pass."""
+    """Lower triangle and diagonal of pairwise-complete Pearson correlations, in one pass.
+
+    Rows with nulls in the same columns are summed together, so all pairs share
+    each column's mean, spread and extremes. A pair then adds up the few groups
+    of rows in which both of its columns have values.
+    """
     pairs = [(a, b) for a in range(len(cols)) for b in range(a + 1)]
-    agg = e.agg(*[safe_corr(cols[a], cols[b]).alias(f"r_{a}_{b}") for a, b in pairs])
-    cells = F.array(*[F.struct(F.lit(a + 1).cast("bigint").alias("pos_a"), F.lit(cols[a]).alias("col_a"),
-                               F.lit(b + 1).cast("bigint").alias("pos_b"), F.lit(cols[b]).alias("col_b"),
-                               F.col(f"r_{a}_{b}").alias("r")) for a, b in pairs])
-    return agg.select(F.inline(cells))
+    groups = e.groupBy(*[F.col(c).isNull().alias(f"null_{i}") for i, c in enumerate(cols)]).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[f(c).alias(f"{f.__name__}_{i}") for i, c in enumerate(cols) for f in (F.avg, F.min, F.max)],
+        *[F.covar_pop(cols[a], cols[b]).alias(f"cov_{a}_{b}") for a, b in pairs])
+
+    def side(i: int, name: str) -> list[Column]:
+        return [F.col(f"{part}_{i}").cast("double").alias(f"{name}_{part}") for part in ("avg", "min", "max")]
+
+    cells = F.array(*[F.struct(
+        F.lit(a + 1).cast("bigint").alias("pos_a"), F.lit(cols[a]).alias("col_a"),
+        F.lit(b + 1).cast("bigint").alias("pos_b"), F.lit(cols[b]).alias("col_b"),
+        *side(a, "x"), *side(b, "y"), F.col(f"cov_{a}_{a}").alias("xx"), F.col(f"cov_{b}_{b}").alias("yy"),
+        F.col(f"cov_{a}_{b}").alias("xy")) for a, b in pairs])
+    pair = ["pos_a", "col_a", "pos_b", "col_b"]
+    long = groups.select("n", F.inline(cells))
+    n, all_groups = F.when(F.col("xy").isNotNull(), F.col("n")), Window.partitionBy(*pair)
+    for v in ("x", "y"):
+        mean = F.sum(n * F.col(f"{v}_avg")).over(all_groups) / F.sum(n).over(all_groups)
+        long = long.withColumn(f"{v}_off", F.col(f"{v}_avg") - mean)
+
+    def total(u: str, v: str) -> Column:
+        return F.sum(n * (F.col(u + v) + F.col(f"{u}_off") * F.col(f"{v}_off")))
+
+    def varies(v: str) -> Column:
+        return F.min(F.when(n > 0, F.col(f"{v}_min"))) < F.max(F.when(n > 0, F.col(f"{v}_max")))
+
+    spread = F.sqrt(total("x", "x") * total("y", "y"))
+    r = total("x", "y") / F.when(spread > 0, spread)
+    return long.groupBy(*pair).agg(
+        F.when(varies("x") & varies("y"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
 
 
 def target_correlations(matrix: DataFrame, target: str = "cumulative_release_pct",

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releaselab.operators import audit, comparison, dashboard, neighbours, production, reports, series, statistics
+from releaselab.operators import (
+    audit, comparison, dashboard, load_history, neighbours, production, reports, series, statistics, study,
+)
 from releaselab.operators import master as master_ops
 from releaselab.plans.lab import Lab
 from releaselab.sources.csv_io import read_master_csv, write_csv
@@ -58,6 +60,15 @@ def batch_correction_impact(spark, folder):
     return comparison.batch_correction_impact(lab.report("batches"), lab.accepted("release_profiles"))
 
 
+def batch_history(spark, folder):
+    return load_history.batch_history(_lab(spark, folder).report("batches"))
+
+
+def loss_root_causes(spark, folder):
+    lab = _lab(spark, folder)
+    return load_history.loss_root_causes({n: lab.report(n) for n in BASE_TABLES})
+
+
 def constraint_violations(spark, folder):
     return audit.constraint_violations(_raw_tables(_lab(spark, folder)))
 
@@ -427,6 +438,26 @@ def fit_release_kinetics(spark, folder):
     return series.fit_release_kinetics(_lab(spark, folder).valid_measurements())
 
 
+def batch_release_times(spark, folder):
+    return series.batch_release_times(_lab(spark, folder).valid_measurements())
+
+
+# -- choosing recipes ------------------------------------------------------------------------------
+
+def adjusted_driver_effects(spark, folder):
+    return study.adjusted_driver_effects(_lab(spark, folder).endpoint())
+
+
+def target_release_recipes(spark, folder, target: float = 80.0):
+    lab = _lab(spark, folder)
+    return study.target_release_recipes(lab.summary(), lab.burst(), lab.dimension(), target)
+
+
+def followup_study_plan(spark, folder):
+    lab = _lab(spark, folder)
+    return study.followup_study_plan(lab.accepted("polymers"), lab.accepted("formulations"), lab.accepted("batches"))
+
+
 # -- watching production ---------------------------------------------------------------------------
 
 def solvent_variants(spark, folder):

@@ -123,6 +123,9 @@ def test_omitted_columns_take_defaults_and_sent_nulls_stay(spark):
     assert fill_omitted_columns(full.drop("temperature_c"), FORMULATION_SPEC).first().temperature_c == 25.0
     batches = spark.range(1).select(*[_null(c, "string") for c in BATCH_SPEC.columns if c != "is_valid"])
     assert fill_omitted_columns(batches, BATCH_SPEC).first().is_valid == 1
+    loaded = fill_omitted_columns(full.drop("created_at"), FORMULATION_SPEC, "2025-03-01 08:00:00")
+    assert loaded.columns == list(FORMULATION_SPEC.columns) and loaded.first().created_at == "2025-03-01 08:00:00"
+    assert fill_omitted_columns(full, FORMULATION_SPEC, "2025-03-01 08:00:00").first().created_at is None
 
 
 def test_refresh_follows_the_selection_and_the_hour(spark):
