@@ -124,12 +124,22 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     """Probabilities of each row, in place."""
     scores -= scores.max(1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
+    scores /= _row_sums(scores)
     return scores
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums of short rows, as a column; a product with ones is several times as fast as ``sum``."""
+    return x @ np.ones((x.shape[1], 1), x.dtype)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
+    """The logistic function of each value, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 class Network:
@@ -156,23 +166,26 @@ class Network:
         net.word_bias[:] = np.log(known.output_counts / known.mass)
         return net
 
-    def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        given = self.inputs[word]
-        gates = _sigmoid(given[:, :2 * STATE] + state @ self.gates)
-        update, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE:] + (reset * state) @ self.candidate)
-        return state + update * (new - state), update, reset, new
+    def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Next state, gates (update, then reset) and candidate, from the input weights of the words read."""
+        gates = state @ self.gates
+        gates += given[:, :2 * STATE]
+        _sigmoid(gates)
+        new = (gates[:, STATE:] * state) @ self.candidate
+        new += given[:, 2 * STATE:]
+        np.tanh(new, out=new)
+        return state + gates[:, :STATE] * (new - state), gates, new
 
     def log_class(self, states: np.ndarray) -> np.ndarray:
         scores = states @ self.to_class + self.class_bias
         scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores - np.log(_row_sums(np.exp(scores)))
 
     def log_word(self, states: np.ndarray, group: int) -> np.ndarray:
         own = slice(group * GROUP, (group + 1) * GROUP)
         scores = states @ self.to_word[own].T + self.word_bias[own]
         scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        return scores - np.log(_row_sums(np.exp(scores)))
 
     def likelihood(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target: a frequent word, or the class of a rare one."""
@@ -193,48 +206,57 @@ class Network:
         ``PADDING`` at the end of a window is no target and changes nothing.
         """
         lanes, length = len(words), words.shape[1] - 1
-        out, passed, state = Network(np.zeros_like(self.flat)), [], np.zeros((lanes, STATE), np.float32)
+        out, targets = Network(np.zeros_like(self.flat)), words[:, 1:].T.ravel()
+        read = np.where(words[:, :-1] == PADDING, INPUTS, words[:, :-1]).T
+        given, state = self.inputs[read], np.zeros((length + 1, lanes, STATE), np.float32)
+        gates, new = np.empty((length, lanes, 2 * STATE), np.float32), np.empty((length, lanes, STATE), np.float32)
         for t in range(length):
-            after = self.step(words[:, t], state)
-            passed.append((state, *after[1:]))
-            state = after[0]
-        states = np.concatenate([*(p[0] for p in passed[1:]), state])
-        targets = words[:, 1:].T.ravel()
-        live = np.flatnonzero(targets != PADDING)
-        states, targets = states[live], targets[live]
-        every, scale = np.arange(len(targets)), np.float32(1 / len(targets))
+            state[t + 1], gates[t], new[t] = self.step(given[t], state[t])
+
+        # Targets in the order of their classes, so that each class is one slice.
         frequent = targets < FREQUENT
         classes = np.where(frequent, targets // GROUP, targets - FREQUENT + FREQUENT // GROUP)
+        live = np.argsort(classes.astype(np.int16), kind="stable")
+        live = live[np.count_nonzero(targets == PADDING):]  # their class is -1
+        states, targets, classes = state[1:].reshape(-1, STATE)[live], targets[live], classes[live]
+        scale = np.float32(1 / len(targets))
         d = _softmax(states @ self.to_class + self.class_bias)
-        d[every, classes] -= 1
+        d[np.arange(len(targets)), classes] -= 1
         d *= scale
         out.to_class[:], out.class_bias[:] = states.T @ d, d.sum(0)
-        back = np.zeros((length * lanes, STATE), np.float32)
         at_live = d @ self.to_class.T
-        for group in np.unique(classes[frequent]):
-            own, part = np.flatnonzero(classes == group), slice(group * GROUP, (group + 1) * GROUP)
-            d = _softmax(states[own] @ self.to_word[part].T + self.word_bias[part])
-            d[np.arange(len(own)), targets[own] % GROUP] -= 1
-            d *= scale
-            out.to_word[part], out.word_bias[part] = d.T @ states[own], d.sum(0)
-            at_live[own] += d @ self.to_word[part]
+        bounds = np.searchsorted(classes, np.arange(FREQUENT // GROUP + 1))
+        for group, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            if high > low:
+                part = slice(group * GROUP, (group + 1) * GROUP)
+                d = _softmax(states[low:high] @ self.to_word[part].T + self.word_bias[part])
+                d[np.arange(high - low), targets[low:high] % GROUP] -= 1
+                d *= scale
+                out.to_word[part], out.word_bias[part] = d.T @ states[low:high], d.sum(0)
+                at_live[low:high] += d @ self.to_word[part]
+        back = np.zeros((length * lanes, STATE), np.float32)
         back[live] = at_live
         back = back.reshape(length, lanes, STATE)
-        carried, given = np.zeros((lanes, STATE), np.float32), np.zeros((length, lanes, 3 * STATE), np.float32)
+
+        before, update, reset = state[:-1], gates[..., :STATE], gates[..., STATE:]
+        kept, to_new = 1 - update, update * (1 - new * new)
+        to_update, to_reset = (new - before) * update * kept, before * reset * (1 - reset)
+        carried = np.zeros((lanes, STATE), np.float32)
         for t in range(length - 1, -1, -1):
-            before, update, reset, new = passed[t]
-            d = carried + back[t]
-            d_new = d * update * (1 - new * new)
-            d_reset = d_new @ self.candidate.T
-            d_gates = np.hstack([d * (new - before) * update * (1 - update), d_reset * before * reset * (1 - reset)])
-            given[t, :, :2 * STATE], given[t, :, 2 * STATE:] = d_gates, d_new
-            carried = d * (1 - update) + d_reset * reset + d_gates @ self.gates.T
-        words, given = words[:, :-1].T.ravel()[live], given.reshape(-1, 3 * STATE)[live]
-        before, reset = (np.concatenate([p[i] for p in passed])[live] for i in (0, 2))
-        out.gates[:], out.candidate[:] = before.T @ given[:, :2 * STATE], (reset * before).T @ given[:, 2 * STATE:]
-        order = np.argsort(words, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(words[order]) > 0])
-        out.inputs[words[order][starts]] = np.add.reduceat(given[order], starts)
+            d, slope = carried + back[t], given[t]  # the input weights have been used; their slopes take their place
+            np.multiply(d, to_new[t], out=slope[:, 2 * STATE:])
+            d_reset = slope[:, 2 * STATE:] @ self.candidate.T
+            np.multiply(d, to_update[t], out=slope[:, :STATE])
+            np.multiply(d_reset, to_reset[t], out=slope[:, STATE:2 * STATE])
+            carried = slope[:, :2 * STATE] @ self.gates.T
+            carried += d * kept[t]
+            carried += d_reset * reset[t]
+        read, given = read.ravel(), given.reshape(-1, 3 * STATE)
+        out.gates[:] = before.reshape(-1, STATE).T @ given[:, :2 * STATE]
+        out.candidate[:] = (reset * before).reshape(-1, STATE).T @ given[:, 2 * STATE:]
+        order = np.argsort(read.astype(np.int16), kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(read[order]) > 0])
+        out.inputs[read[order][starts]] = np.add.reduceat(given[order], starts)
         return out.flat
 
     def train(self, windows: np.ndarray) -> None:
@@ -331,7 +353,7 @@ def read_through(net: Network, words: np.ndarray, bounds: np.ndarray) -> np.ndar
     longest = int(lengths.max(initial=0))
     for t in range(longest):
         live = int(np.searchsorted(-lengths, -t))  # texts with more than t words come first
-        state[:live] = net.step(last[:live], state[:live])[0]
+        state[:live] = net.step(net.inputs[last[:live]], state[:live])[0]
         states.append(state[:live].copy())
         places.append(starts[:live] + t)
         last[:live] = words[places[-1]]
