@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from releaselab.sources.raw import RAW_SCHEMAS
+from releaselab.plans.lab import Lab
+from releaselab.sources.raw import BASE_TABLES, RAW_SCHEMAS
 from releaselab.streaming.readings import ReadingStream
 
 BATCHES, HOURS = range(1, 41), (0.0, 1.0, 4.0, 8.0, 48.0)
@@ -34,6 +35,21 @@ def _plan(capsys, rows) -> str:
     return capsys.readouterr().out
 
 
+def test_a_load_writes_its_rows_once(spark, folder, tmp_path):
+    before = spark.conf.get("releaselab.storage.dir", None)
+    spark.conf.set("releaselab.storage.dir", f"{tmp_path}/store")
+    try:
+        lab = Lab(spark, folder)
+        counts = {r["status"]: r["count"] for r in lab.report("release_profiles").groupBy("status").count().collect()}
+    finally:
+        spark.conf.set("releaselab.storage.dir", before) if before else spark.conf.unset("releaselab.storage.dir")
+    assert counts == {"accepted": 200, "conflict": 1, "orphan": 1}
+    files = [str(f) for f in (tmp_path / "store").rglob("*.parquet")]
+    written = sum(spark.read.parquet(f).count() for f in files)
+    incoming = sum(spark.read.parquet(f"{folder}/{name}.parquet").count() for name in BASE_TABLES)
+    assert written < 1.2 * incoming
+
+
 def test_the_stream_stores_whole_rows_without_shuffling_them_for_each_table(spark, folder, tmp_path, monkeypatch, capsys):
     plans, write = {}, ReadingStream._overwrite
     monkeypatch.setattr(ReadingStream, "_overwrite", lambda self, rows, name, by: plans.update({name: _plan(capsys, rows)}) or write(self, rows, name, by))
