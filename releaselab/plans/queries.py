@@ -141,7 +141,7 @@ def master_analytical(spark, folder, output: str | None = None):
     """
     master = _lab(spark, folder).master()
     if output:
-        replace_table(master.hint("rebalance", "time_point_hours"), output, ["time_point_hours"])
+        replace_table(master, output)
     return master
 
 

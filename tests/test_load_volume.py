@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from releaselab.plans import lab as lab_module
 from releaselab.plans.lab import Lab
 from releaselab.sources.raw import BASE_TABLES, RAW_SCHEMAS
 from releaselab.streaming.readings import ReadingStream
@@ -50,6 +51,14 @@ def test_a_load_writes_its_rows_once(spark, folder, tmp_path):
     assert written < 1.2 * incoming
 
 
+def test_the_master_table_is_not_shuffled_again_before_it_is_written(spark, folder, monkeypatch, capsys):
+    plans = []
+    store = lab_module.replace_table
+    monkeypatch.setattr(lab_module, "replace_table", lambda rows, *a, **b: plans.append(_plan(capsys, rows)) or store(rows, *a, **b))
+    assert Lab(spark, folder).master().count() == 200
+    assert plans and "REBALANCE" not in plans[0]
+
+
 def test_the_stream_stores_whole_rows_without_shuffling_them_for_each_table(spark, folder, tmp_path, monkeypatch, capsys):
     plans, write = {}, ReadingStream._overwrite
     monkeypatch.setattr(ReadingStream, "_overwrite", lambda self, rows, name, by: plans.update({name: _plan(capsys, rows)}) or write(self, rows, name, by))
