@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from releaselab.operators import loads
 from releaselab.plans import lab as lab_module
 from releaselab.plans.lab import Lab
 from releaselab.sources.raw import BASE_TABLES, RAW_SCHEMAS
@@ -51,6 +52,23 @@ def test_a_load_writes_its_rows_once(spark, folder, tmp_path):
     assert written < 1.2 * incoming
 
 
+@pytest.mark.parametrize("most_sent", [10_000_000, 0])
+def test_a_load_leaves_rows_that_share_no_key_where_they_are(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(loads, "_MOST_SENT", most_sent)
+    t = "2024-01-01 00:00:00"
+    rows = [(i, i % 7, float(i), 5.0, 6.8, t) for i in range(1, 301)]
+    clashes = [rows[9], (400, 3, 3.0, 6.0, 6.8, "2024-02-01 00:00:00"), (401, 99, 1.0, 5.0, 6.8, t), (402, 1, -1.0, 5.0, 6.8, t)]
+    incoming = spark.createDataFrame(rows + clashes, RAW_SCHEMAS["release_profiles"]).coalesce(1)
+    parents = spark.createDataFrame([(i,) for i in range(7)], "batch_id long")
+    report = loads.load_table(spark, incoming, loads.RELEASE_SPEC, parents).report.collect()
+    assert {r.measurement_id: (r.copies, r.status, r.reason) for r in report} == {
+        **{i: (1 + (i == 10), "accepted", None) for i in range(1, 301)},
+        400: (1, "conflict", "key:batch_id,time_point_hours"), 401: (1, "orphan", "parent:batch_id"),
+        402: (1, "invalid", "range:time_point_hours")}
+    if most_sent:
+        assert [r.measurement_id for r in report][:298] == [i for i in range(1, 301) if i not in (3, 10)]
+
+
 def test_the_master_table_is_not_shuffled_again_before_it_is_written(spark, folder, monkeypatch, capsys):
     plans = []
     store = lab_module.replace_table
