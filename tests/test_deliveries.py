@@ -86,3 +86,17 @@ def test_a_parent_of_a_later_delivery_does_not_count_yet(spark, tmp_path):
     assert loads.store_load(spark, recipe, SPECS["formulations"], str(tmp_path), False, 2020) == {"orphan": 1}
     assert loads.store_load(spark, recipe.limit(0), SPECS["formulations"], str(tmp_path), False, 2021) == {"released": 1}
     assert [r.stored_in for r in spark.read.parquet(f"{tmp_path}/formulations").collect()] == [2021]
+
+
+def test_a_delivery_reads_no_other_years_rows(spark, tmp_path, monkeypatch):
+    rows = [(i, f"P{i}", "t", None, None, f"{2020 + i % 3}-01-01") for i in range(9)] + [(9, "P9", "t", None, None, "soon")]
+    spark.createDataFrame(rows, RAW_SCHEMAS["polymers"]).coalesce(1).write.parquet(f"{tmp_path}/polymers")
+    read = {}
+
+    def store(spark, rows, spec, database, fail_on_orphans, year):
+        files = [r[0] for r in rows.select(F.input_file_name()).distinct().collect()]
+        read[year] = rows.count(), spark.read.parquet(*files).count()
+
+    monkeypatch.setattr(loads, "store_load", store)
+    load_by_year(spark, {"polymers": spark.read.parquet(f"{tmp_path}/polymers")}, "")
+    assert read == {year: (3, 3) for year in (2020, 2021, 2022)}

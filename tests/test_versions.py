@@ -31,3 +31,10 @@ def test_a_stopped_run_leaves_the_version_before(spark, tmp_path):
     assert versions.read_table(spark, table).count() == 3
     versions.replace_table(spark.range(4), table)
     assert versions.read_table(spark, table).count() == 4
+
+
+def test_a_version_written_early_waits_for_the_one_before(spark, tmp_path):
+    table, seen = str(tmp_path / "t"), []
+    versions.replace_table(spark.range(3), table, number=2020)
+    versions.replace_table(spark.range(4), table, number=2021, after=lambda: seen.append(versions.read_table(spark, table).count()))
+    assert seen == [3] and versions.read_table(spark, table).count() == 4
