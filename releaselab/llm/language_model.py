@@ -120,14 +120,27 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       np.maximum(classes, 0) + SMOOTHING, output_counts, words, distinct)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities of each row, in place."""
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= _row_sums(scores)
+def _level(scores: np.ndarray) -> np.ndarray:
+    """Scores whose exponentials neither overflow nor vanish, in place. Maxima of short rows are slow, so they are taken off only if needed."""
+    if scores.size and not -80 < scores.min() <= scores.max() < 80:
+        scores -= scores.max(1, keepdims=True)
+    return scores
+
+
+def _score_slopes(scores: np.ndarray, targets: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Slopes of each row's negative log-likelihood times ``scale``, in place: its probabilities, less 1 at the target."""
+    np.exp(_level(scores), out=scores)
+    scores *= scale / _row_sums(scores)
+    scores[np.arange(len(targets)), targets] -= scale
     return scores
 
 
+def _log_softmax_at(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Log probability of one place in each row. The scores are overwritten."""
+    own = _level(scores)[np.arange(len(places)), places]
+    return own - np.log(_row_sums(np.exp(scores, out=scores))[:, 0])
+
+
 def _row_sums(x: np.ndarray) -> np.ndarray:
     """Sums of short rows, as a column; a product with ones is several times as fast as ``sum``."""
     return x @ np.ones((x.shape[1], 1), x.dtype)
@@ -176,28 +189,20 @@ class Network:
         np.tanh(new, out=new)
         return state + gates[:, :STATE] * (new - state), gates, new
 
-    def log_class(self, states: np.ndarray) -> np.ndarray:
-        scores = states @ self.to_class + self.class_bias
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(_row_sums(np.exp(scores)))
-
-    def log_word(self, states: np.ndarray, group: int) -> np.ndarray:
-        own = slice(group * GROUP, (group + 1) * GROUP)
-        scores = states @ self.to_word[own].T + self.word_bias[own]
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(_row_sums(np.exp(scores)))
-
     def likelihood(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target: a frequent word, or the class of a rare one."""
         frequent = targets < FREQUENT
         classes = np.where(frequent, targets // GROUP, targets - FREQUENT + FREQUENT // GROUP)
-        out = self.log_class(states)[np.arange(len(targets)), classes]
-        order = np.argsort(classes, kind="stable")
+        scores = states @ self.to_class
+        scores += self.class_bias
+        out = _log_softmax_at(scores, classes)
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(FREQUENT // GROUP + 1))
         for group, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
             if high > low:
                 own = order[low:high]
-                out[own] += self.log_word(states[own], group)[np.arange(len(own)), targets[own] % GROUP]
+                part = slice(group * GROUP, (group + 1) * GROUP)
+                out[own] += _log_softmax_at(states[own] @ self.to_word[part].T + self.word_bias[part], targets[own] % GROUP)
         return out
 
     def slopes(self, words: np.ndarray) -> np.ndarray:
@@ -220,18 +225,14 @@ class Network:
         live = live[np.count_nonzero(targets == PADDING):]  # their class is -1
         states, targets, classes = state[1:].reshape(-1, STATE)[live], targets[live], classes[live]
         scale = np.float32(1 / len(targets))
-        d = _softmax(states @ self.to_class + self.class_bias)
-        d[np.arange(len(targets)), classes] -= 1
-        d *= scale
+        d = _score_slopes(states @ self.to_class + self.class_bias, classes, scale)
         out.to_class[:], out.class_bias[:] = states.T @ d, d.sum(0)
         at_live = d @ self.to_class.T
         bounds = np.searchsorted(classes, np.arange(FREQUENT // GROUP + 1))
         for group, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
             if high > low:
                 part = slice(group * GROUP, (group + 1) * GROUP)
-                d = _softmax(states[low:high] @ self.to_word[part].T + self.word_bias[part])
-                d[np.arange(high - low), targets[low:high] % GROUP] -= 1
-                d *= scale
+                d = _score_slopes(states[low:high] @ self.to_word[part].T + self.word_bias[part], targets[low:high] % GROUP, scale)
                 out.to_word[part], out.word_bias[part] = d.T @ states[low:high], d.sum(0)
                 at_live[low:high] += d @ self.to_word[part]
         back = np.zeros((length * lanes, STATE), np.float32)
@@ -351,8 +352,9 @@ def read_through(net: Network, words: np.ndarray, bounds: np.ndarray) -> np.ndar
     last = np.full(len(order), INPUTS)
     states, places, held = [], [], 0
     longest = int(lengths.max(initial=0))
+    reading = len(order) - np.cumsum(np.bincount(lengths, minlength=longest))  # texts with more than t words, which come first
     for t in range(longest):
-        live = int(np.searchsorted(-lengths, -t))  # texts with more than t words come first
+        live = int(reading[t])
         state[:live] = net.step(net.inputs[last[:live]], state[:live])[0]
         states.append(state[:live].copy())
         places.append(starts[:live] + t)

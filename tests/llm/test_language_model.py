@@ -116,3 +116,19 @@ def test_short_texts_train_the_network(make_docs):
     docs = make_docs(["one two three"] * 40)
     known = lm.vocabulary(lm.count_words(docs.select("text")))
     assert not np.array_equal(lm.train_network(docs.select("text"), known).flat, lm.Network.begin(known).flat)
+
+
+@pytest.mark.parametrize("size", [1, 300])
+def test_likelihood_holds_for_scores_of_any_size(size):
+    pick = np.random.default_rng(5)
+    net = lm.Network(pick.normal(0, size, sum(int(np.prod(s)) for s in lm.Network.shapes)).astype(np.float32))
+    states, targets = pick.uniform(-1, 1, (50, lm.STATE)).astype(np.float32), pick.integers(0, lm.INPUTS, 50)
+    for state, target, found in zip(states, targets, net.likelihood(states, targets), strict=True):
+        frequent = target < lm.FREQUENT
+        scores = state.astype(float) @ net.to_class + net.class_bias
+        expected = scores[target // lm.GROUP if frequent else target - lm.FREQUENT + lm.FREQUENT // lm.GROUP] - np.logaddexp.reduce(scores)
+        if frequent:
+            low = target // lm.GROUP * lm.GROUP
+            scores = net.to_word[low:low + lm.GROUP] @ state.astype(float) + net.word_bias[low:low + lm.GROUP]
+            expected += scores[target % lm.GROUP] - np.logaddexp.reduce(scores)
+        assert found == pytest.approx(expected, rel=1e-4, abs=1e-3)
